@@ -18,10 +18,6 @@ from bodyledger.sources.reference import TRAINABLE_REGIONS
 
 
 
-def _null_double() -> F.Column:
-    return F.lit(None).cast("double")
-
-
 def food_days(entries: DataFrame) -> DataFrame:
     """Daily food-log totals; an all-NULL sum is 0, the count includes every kept entry."""
     return entries.groupBy("subject_id", "log_date").agg(
@@ -30,63 +26,83 @@ def food_days(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_entries"))
 
 
-def daily_energy(samples: DataFrame, food: DataFrame) -> DataFrame:
+def daily_device(records: DataFrame) -> DataFrame:
+    """Every device signal per (subject_id, day) in one pass over the typed records.
+
+    Quantity samples are dated by the local date written in their start time,
+    sleep segments by their start date; both come from the same records, so one
+    filter and one aggregation (combined map-side) serve energy, protein and
+    recovery alike, and the records are read and shuffled once.
+    """
+    from bodyledger.operators.staging import (
+        ASLEEP_PREFIX, QUANTITY_METRICS, segment_minutes)
+
+    metric = F.col("metric")
+    is_sample = (metric.isin(QUANTITY_METRICS) & F.col("value_num").isNotNull()
+                 & F.col("local_date").isNotNull())
+    is_sleep = ((metric == "sleep") & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+    value = F.col("value_num")
+
+    def sample(m: str) -> F.Column:
+        return F.when(is_sample & (metric == m), value)
+
+    asleep = F.when(is_sleep & F.col("value_str").startswith(ASLEEP_PREFIX), segment_minutes())
+    needed = metric.isin(*QUANTITY_METRICS, "sleep")
+    return records.filter(needed).filter(is_sample | is_sleep).groupBy(
+        "subject_id", F.col("local_date").alias("day")
+    ).agg(
+        F.sum(sample("active_energy")).alias("active_kcal"),
+        F.sum(sample("basal_energy")).alias("basal_kcal"),
+        F.sum(sample("dietary_protein")).alias("ah_protein_g"),
+        F.avg(sample("resting_heart_rate")).alias("resting_hr_bpm"),
+        F.avg(sample("hrv_sdnn")).alias("hrv_sdnn_ms"),
+        F.sum(asleep).alias("asleep_minutes"),
+        F.count_if(is_sample & metric.isin("active_energy", "basal_energy")).alias("n_burn"),
+        F.count_if((is_sample & metric.isin("resting_heart_rate", "hrv_sdnn")) | is_sleep)
+        .alias("n_recovery"),
+    )
+
+
+def daily_energy(device: DataFrame, food: DataFrame) -> DataFrame:
     """Device burn against food-log intake, one row per day with any of them.
 
     tdee counts missing burn as 0 (a food-only day is all surplus); net balance
-    is NULL without intake.
+    is NULL without intake. Both sides are already one row per (subject_id,
+    day), so the full join needs no further shuffle of either.
     """
-    burn = samples.filter(F.col("metric").isin("active_energy", "basal_energy")).select(
-        "subject_id", "day",
-        F.when(F.col("metric") == "active_energy", F.col("value")).alias("active"),
-        F.when(F.col("metric") == "basal_energy", F.col("value")).alias("basal"),
-        _null_double().alias("intake"))
-    intake = food.select("subject_id", F.col("log_date").alias("day"), _null_double().alias("active"),
-                         _null_double().alias("basal"), F.col("food_calories").alias("intake"))
-    days = burn.unionByName(intake).groupBy("subject_id", "day").agg(
-        F.sum("active").alias("active_kcal"), F.sum("basal").alias("basal_kcal"),
-        F.max("intake").alias("intake_kcal"))
+    burn = device.filter(F.col("n_burn") > 0).select("subject_id", "day", "active_kcal",
+                                                     "basal_kcal")
+    intake = food.select("subject_id", F.col("log_date").alias("day"),
+                         F.col("food_calories").alias("intake_kcal"))
+    days = burn.join(intake, ["subject_id", "day"], "full")
     tdee = F.coalesce(F.col("active_kcal"), F.lit(0.0)) + F.coalesce(F.col("basal_kcal"), F.lit(0.0))
     return days.select(
         "subject_id", "day", "active_kcal", "basal_kcal", tdee.alias("tdee_kcal"), "intake_kcal",
         (F.col("intake_kcal") - tdee).alias("net_balance_kcal"))
 
 
-def daily_protein(food: DataFrame, weights: DataFrame, samples: DataFrame,
+def daily_protein(food: DataFrame, weights: DataFrame, device: DataFrame,
                   s: Settings = DEFAULT) -> DataFrame:
     """Food-log protein per kg of the latest body weight, with the device's daily
     protein total beside it as a cross-check."""
-    device = samples.filter(F.col("metric") == "dietary_protein").groupBy("subject_id", "day") \
-        .agg(F.sum("value").alias("ah_protein_g"))
-    weight = asof_weight(food, weights).withColumnRenamed("log_date", "day")
+    weight = asof_weight(food, weights)
     per_kg = F.round(F.try_divide(F.col("protein_g"), F.col("weight_lbs") / F.lit(s.lb_per_kg)), 2)
     return (
-        food.withColumnRenamed("log_date", "day")
-        .join(weight, ["subject_id", "day"], "left")
-        .join(device, ["subject_id", "day"], "left")
+        food.join(weight, ["subject_id", "log_date"], "left")
+        .withColumnRenamed("log_date", "day")
+        .join(device.select("subject_id", "day", "ah_protein_g"), ["subject_id", "day"], "left")
         .select("subject_id", "day", "protein_g", "n_entries", "weight_lbs",
                 per_kg.alias("protein_g_per_kg"), "ah_protein_g")
     )
 
 
-def daily_recovery(samples: DataFrame, sleep: DataFrame) -> DataFrame:
+def daily_recovery(device: DataFrame) -> DataFrame:
     """Mean resting heart rate and HRV, and asleep time, per day.
 
     Only asleep segments add minutes, so a night of in-bed or awake segments
     alone has a row with NULL sleep.
     """
-    vitals = samples.filter(F.col("metric").isin("resting_heart_rate", "hrv_sdnn")).select(
-        "subject_id", "day",
-        F.when(F.col("metric") == "resting_heart_rate", F.col("value")).alias("rhr"),
-        F.when(F.col("metric") == "hrv_sdnn", F.col("value")).alias("hrv"),
-        F.lit(None).cast("bigint").alias("asleep"))
-    nights = sleep.select(
-        "subject_id", F.col("sleep_date").alias("day"), _null_double().alias("rhr"), _null_double().alias("hrv"),
-        F.when(F.col("is_asleep") == 1, F.col("minutes")).alias("asleep"))
-    days = vitals.unionByName(nights).groupBy("subject_id", "day").agg(
-        F.avg("rhr").alias("resting_hr_bpm"), F.avg("hrv").alias("hrv_sdnn_ms"),
-        F.sum("asleep").alias("asleep_minutes"))
-    return days.select(
+    return device.filter(F.col("n_recovery") > 0).select(
         "subject_id", "day", "resting_hr_bpm", "hrv_sdnn_ms", "asleep_minutes",
         F.round(F.col("asleep_minutes") / F.lit(60.0), 2).alias("sleep_hours"))
 

@@ -28,7 +28,7 @@ def sleep_segments(records: DataFrame) -> DataFrame:
     Minutes count minute boundaries crossed (both ends truncated to the minute),
     so 00:00:50 to 00:01:10 is one minute. Overlaps and repeats all stay.
     """
-    minutes = (F.floor(F.unix_seconds("end_ts") / 60) - F.floor(F.unix_seconds("start_ts") / 60))
+    minutes = segment_minutes()
     asleep = F.when(F.col("value_str").startswith(ASLEEP_PREFIX), F.lit(1)).otherwise(F.lit(0))
     return records.filter(
         (F.col("metric") == "sleep") & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
@@ -38,6 +38,12 @@ def sleep_segments(records: DataFrame) -> DataFrame:
         asleep.cast("int").alias("is_asleep"))
 
 
+def segment_minutes() -> F.Column:
+    """Whole minutes of a segment: minute boundaries crossed from start_ts to end_ts."""
+    return (F.floor(F.unix_seconds("end_ts") / 60)
+            - F.floor(F.unix_seconds("start_ts") / 60)).cast("bigint")
+
+
 def set_volume(sets: DataFrame) -> DataFrame:
     """Every set with its workout date, volume (weight × reps) and a warm-up flag ('W' or 'w')."""
     return sets.withColumns({

@@ -144,9 +144,13 @@ class Warehouse:
         return reference.bodyfat_percentile_dim(self.bronze.bodyfat_chart)
 
     # --- daily models --------------------------------------------------------------
+    @cached_property
+    def daily_device(self) -> DataFrame:
+        return daily.daily_device(self.bronze.health_records)
+
     @cached_property
     def daily_energy(self) -> DataFrame:
-        return daily.daily_energy(self.quantity_samples, self.bronze.food_days)
+        return daily.daily_energy(self.daily_device, self.bronze.food_days)
 
     @cached_property
     def asof_weight(self) -> DataFrame:
@@ -155,11 +159,11 @@ class Warehouse:
     @cached_property
     def daily_protein(self) -> DataFrame:
         return daily.daily_protein(self.bronze.food_days, self.bronze.weights,
-                                   self.quantity_samples, self.settings)
+                                   self.daily_device, self.settings)
 
     @cached_property
     def daily_recovery(self) -> DataFrame:
-        return daily.daily_recovery(self.quantity_samples, self.sleep_segments)
+        return daily.daily_recovery(self.daily_device)
 
     @cached_property
     def daily_training_volume(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bodyledger.functions.measures import kg_to_lb
+from bodyledger.functions.parsing import parse_iso_instant, utc_date
 from bodyledger.settings import DEFAULT, Settings
 
 # Region words of a report's composition table, as printed.
@@ -91,47 +92,61 @@ def _mass(region_map, key: str):
     return F.try_element_at(region_map, F.lit(key))
 
 
+def _limb_sums(limb: str) -> tuple[F.Column, dict[str, F.Column], F.Column]:
+    """(both sides present, left+right kg per mass, fat %) of one limb pair."""
+    left, right = LIMBS[limb]
+    lmap = F.try_element_at(F.col("regions"), F.lit(left))
+    rmap = F.try_element_at(F.col("regions"), F.lit(right))
+    both = F.coalesce(F.map_contains_key(F.col("regions"), F.lit(left))
+                      & F.map_contains_key(F.col("regions"), F.lit(right)), F.lit(False))
+    sums = {m: F.coalesce(_mass(lmap, m), F.lit(0.0)) + F.coalesce(_mass(rmap, m), F.lit(0.0))
+            for m in _MASSES}
+    total = sums["total_mass_kg"]
+    fat_pct = F.round(F.lit(100.0) * sums["fat_mass_kg"]
+                      / F.when(total == 0, F.lit(1.0)).otherwise(total), 2)
+    return both, sums, fat_pct
+
+
+def _region_struct(name: str, fat_pct: F.Column, masses: dict[str, F.Column]) -> F.Column:
+    return F.struct(F.lit(name).alias("region"), fat_pct.alias("fat_pct"),
+                    *[masses[m].alias(m) for m in _MASSES])
+
+
+def _result_regions(comps: DataFrame) -> DataFrame:
+    """One row per (result, region) present: both limb pairs, whole regions and total.
+
+    Built as an array of optional region structs per result and exploded once,
+    so each result's composition is parsed and chosen a single time.
+    """
+    items = []
+    for limb in LIMBS:
+        both, sums, fat_pct = _limb_sums(limb)
+        items.append(F.when(both, _region_struct(limb, fat_pct, sums)))
+    for region in WHOLE_REGIONS:
+        m = F.try_element_at(F.col("regions"), F.lit(region))
+        present = F.coalesce(F.map_contains_key(F.col("regions"), F.lit(region)), F.lit(False))
+        items.append(F.when(present, _region_struct(
+            region, _mass(m, "region_fat_pct"), {k: _mass(m, k) for k in _MASSES})))
+    t = F.col("total")
+    items.append(F.when(F.coalesce(F.size(t), F.lit(0)) > 0, _region_struct(
+        "total", _mass(t, "region_fat_pct"), {k: _mass(t, k) for k in _MASSES})))
+    regions = F.filter(F.array(*items), lambda x: x.isNotNull())
+    return comps.select("result_id", "subject_id", "start_time",
+                        F.explode(regions).alias("r")).select(
+        "result_id", "subject_id", "start_time", "r.*")
+
+
 def combine_limbs(scan_results: DataFrame) -> DataFrame:
     """Left plus right masses (kg) for arms and legs, when both sides are present."""
-    comps = current_compositions(scan_results)
-    out = []
-    for limb, (left, right) in LIMBS.items():
-        lmap = F.try_element_at(F.col("regions"), F.lit(left))
-        rmap = F.try_element_at(F.col("regions"), F.lit(right))
-        both = (F.map_contains_key(F.col("regions"), F.lit(left))
-                & F.map_contains_key(F.col("regions"), F.lit(right)))
-        sums = {m: F.coalesce(_mass(lmap, m), F.lit(0.0)) + F.coalesce(_mass(rmap, m), F.lit(0.0))
-                for m in _MASSES}
-        total = sums["total_mass_kg"]
-        fat_pct = F.round(F.lit(100.0) * sums["fat_mass_kg"]
-                          / F.when(total == 0, F.lit(1.0)).otherwise(total), 2)
-        out.append(comps.filter(F.coalesce(both, F.lit(False))).select(
-            "result_id", "subject_id", "start_time", F.lit(limb).alias("region"),
-            *[sums[m].alias(m) for m in _MASSES], fat_pct.alias("fat_pct")))
-    return out[0].unionByName(out[1])
+    rows = _result_regions(current_compositions(scan_results))
+    return rows.filter(F.col("region").isin(list(LIMBS))).select(
+        "result_id", "subject_id", "start_time", "region", *_MASSES, "fat_pct")
 
 
 def scan_json_rows(scan_results: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Regional scan rows in lb from landed API results: combined limbs, trunk,
     android, gynoid and a non-empty total."""
-    from bodyledger.functions.parsing import parse_iso_instant, utc_date
-
-    comps = current_compositions(scan_results)
-    limbs = combine_limbs(scan_results).select(
-        "result_id", "subject_id", "start_time", "region", "fat_pct",
-        *[F.col(m) for m in _MASSES])
-    whole = comps.select(
-        "result_id", "subject_id", "start_time",
-        F.explode(F.map_filter("regions", lambda k, v: k.isin(WHOLE_REGIONS))).alias("region", "m"))
-    whole = whole.select(
-        "result_id", "subject_id", "start_time", "region",
-        _mass(F.col("m"), "region_fat_pct").alias("fat_pct"),
-        *[_mass(F.col("m"), m).alias(m) for m in _MASSES])
-    total = comps.filter(F.coalesce(F.size("total"), F.lit(0)) > 0).select(
-        "result_id", "subject_id", "start_time", F.lit("total").alias("region"),
-        _mass(F.col("total"), "region_fat_pct").alias("fat_pct"),
-        *[_mass(F.col("total"), m).alias(m) for m in _MASSES])
-    rows = limbs.unionByName(whole).unionByName(total)
+    rows = _result_regions(current_compositions(scan_results))
     return rows.select(
         F.col("result_id").alias("source_id"), "subject_id",
         utc_date(parse_iso_instant("start_time")).alias("scan_date"),
