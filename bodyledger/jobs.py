@@ -14,7 +14,11 @@ from bodyledger.functions.parsing import (
     coerce_value, local_date_of, parse_iso_instant, parse_mdy_date, parse_naive_time,
     parse_offset_time, utc_date)
 from bodyledger.operators import quality
+from bodyledger.plans import bronze as bronze_plans
+from bodyledger.plans import warehouse as warehouse_plans
 from bodyledger.plans.models import Warehouse
+from bodyledger.plans.weekly import weekly_run as run_weekly
+from bodyledger.session import run_dir
 from bodyledger.sources import scans
 from bodyledger.sources.tables import RawTables
 
@@ -342,3 +346,57 @@ def check_contract(spark: SparkSession, root: str) -> DataFrame:
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return quality.quality_gate(wh.checked_tables(), wh.bronze.sets)
+
+
+# --- landing, build and publication -------------------------------------------------------
+# Each job writes into a new folder under the session's shared checkpoint folder
+# unless a destination is given.
+
+def bronze_write(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Land typed health records, food days, weigh-ins and sets; rows written per table."""
+    dest = dest or run_dir(spark, "bronze")
+    return bronze_plans.bronze_write(spark, _wh(spark, root).bronze, dest)
+
+
+def bronze_scan(spark: SparkSession, root: str, bronze_root: str | None = None,
+                metric: str = "resting_heart_rate") -> DataFrame:
+    """One metric of the bronze health records, from ``bronze_root`` (landed first if absent)."""
+    if bronze_root is None:
+        bronze_root = run_dir(spark, "bronze")
+        bronze_plans.bronze_write(spark, _wh(spark, root).bronze, bronze_root)
+    return bronze_plans.bronze_scan(spark, bronze_root, metric)
+
+
+def ingest_sources(spark: SparkSession, root: str, dest: str | None = None,
+                   include_survey: bool = True) -> DataFrame:
+    """Land every raw source as bronze; one row per landed table with its row count."""
+    dest = dest or run_dir(spark, "bronze")
+    return bronze_plans.ingest_sources(spark, RawTables(spark, root), dest, include_survey)
+
+
+def warehouse_build(spark: SparkSession, root: str, bronze_root: str | None = None,
+                    dest: str | None = None) -> DataFrame:
+    """Full refresh from bronze (landed first if absent); row counts of the twelve tables."""
+    raw = RawTables(spark, root)
+    if bronze_root is None:
+        bronze_root = run_dir(spark, "bronze")
+        bronze_plans.ingest_sources(spark, raw, bronze_root)
+    dest = dest or run_dir(spark, "warehouse")
+    stored = bronze_plans.StoredBronze(spark, bronze_root, raw)
+    return warehouse_plans.warehouse_build(spark, stored, dest)
+
+
+def publish_tables(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                   dest: str | None = None) -> DataFrame:
+    """Replace the public copy with the six allow-listed tables; their row counts."""
+    if warehouse_root is None:
+        warehouse_root = run_dir(spark, "warehouse")
+        warehouse_plans.warehouse_build(spark, Warehouse.from_raw(spark, root).bronze,
+                                        warehouse_root)
+    dest = dest or run_dir(spark, "public")
+    return warehouse_plans.publish_tables(spark, warehouse_root, dest)
+
+
+def weekly_run(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Ingest, build, check, analyse and publish, in order; one row per step."""
+    return run_weekly(spark, root, work_root or run_dir(spark, "weekly"))
