@@ -27,13 +27,17 @@ def _output_schema(column_map: dict[str, str]) -> T.StructType:
         for name in column_map.values()])
 
 
-def _read_xport_batches(column_map: dict[str, str]):
+def _read_xport_batches(column_map: dict[str, str], chunk_rows: int = _CHUNK_ROWS):
+    """Per-task decoder of whole transport files into the mapped columns.
+
+    Built as a closure so executors need only pandas, not this package.
+    """
     names = list(column_map.values())
 
     def read(batches):
         for files in batches:
             for content in files["content"]:
-                reader = pd.read_sas(io.BytesIO(content), format="xport", chunksize=_CHUNK_ROWS)
+                reader = pd.read_sas(io.BytesIO(content), format="xport", chunksize=chunk_rows)
                 with reader:
                     for chunk in reader:
                         chunk.columns = [str(c).strip().upper() for c in chunk.columns]
@@ -48,13 +52,15 @@ def _read_xport_batches(column_map: dict[str, str]):
     return read
 
 
-def _xport_columns(batches):
-    # Only the variable list of each file's header is decoded here.
-    for files in batches:
-        for path, content in zip(files["path"], files["content"]):
-            with pd.read_sas(io.BytesIO(content), format="xport", chunksize=1) as reader:
-                cols = [str(c).strip().upper() for c in reader.columns]
-            yield pd.DataFrame({"path": [path] * len(cols), "column": cols})
+def _xport_columns():
+    """Per-task reader of each file's variable list (only its header is decoded)."""
+    def columns(batches):
+        for files in batches:
+            for path, content in zip(files["path"], files["content"]):
+                with pd.read_sas(io.BytesIO(content), format="xport", chunksize=1) as reader:
+                    cols = [str(c).strip().upper() for c in reader.columns]
+                yield pd.DataFrame({"path": [path] * len(cols), "column": cols})
+    return columns
 
 
 def survey_xport_scan(spark: SparkSession, path: str, column_map: dict[str, str]) -> DataFrame:
@@ -76,7 +82,7 @@ def missing_survey_columns(spark: SparkSession, path: str,
                            column_map: dict[str, str]) -> DataFrame:
     """(path, column) for each mapped column that a transport file lacks."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    present = files.mapInPandas(_xport_columns, "path string, column string")
+    present = files.mapInPandas(_xport_columns(), "path string, column string")
     wanted = F.explode(F.array(*[F.lit(c) for c in column_map])).alias("column")
     expected = files.select("path", wanted)
     return expected.join(present, ["path", "column"], "left_anti")
@@ -89,3 +95,20 @@ def population_bodycomp(survey_people: DataFrame, survey_dxa: DataFrame) -> Data
     return survey_people.join(survey_dxa, "respondent_id", "inner").select(
         "respondent_id", sex.alias("sex"), "age_years", "total_body_fat_pct", "total_lean_g",
         "total_fat_g")
+
+
+def land_survey(spark: SparkSession, demographics_path: str, body_composition_path: str,
+                dest: str) -> dict[str, DataFrame]:
+    """Read both survey files and land them as one bronze snapshot, read back."""
+    from bodyledger.plans.storage import SnapshotWriter
+
+    writer = SnapshotWriter(spark, dest)
+    out = {
+        "demographics": writer.write(
+            "demographics", survey_xport_scan(spark, demographics_path, DEMOGRAPHICS_COLUMNS)),
+        "body_composition": writer.write(
+            "body_composition",
+            survey_xport_scan(spark, body_composition_path, BODY_COMPOSITION_COLUMNS)),
+    }
+    writer.commit()
+    return out
