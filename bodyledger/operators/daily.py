@@ -8,11 +8,10 @@ joined with a full outer join are instead unioned and aggregated once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bodyledger.operators.joins import asof_weight
-from bodyledger.schemas import DAILY_FACT
 from bodyledger.settings import DEFAULT, Settings
 from bodyledger.sources.reference import TRAINABLE_REGIONS
 
@@ -48,9 +47,7 @@ def daily_device(records: DataFrame) -> DataFrame:
 
     asleep = F.when(is_sleep & F.col("value_str").startswith(ASLEEP_PREFIX), segment_minutes())
     needed = metric.isin(*QUANTITY_METRICS, "sleep")
-    return records.filter(needed).filter(is_sample | is_sleep).groupBy(
-        "subject_id", F.col("local_date").alias("day")
-    ).agg(
+    signals = F.struct(
         F.sum(sample("active_energy")).alias("active_kcal"),
         F.sum(sample("basal_energy")).alias("basal_kcal"),
         F.sum(sample("dietary_protein")).alias("ah_protein_g"),
@@ -61,6 +58,13 @@ def daily_device(records: DataFrame) -> DataFrame:
         F.count_if((is_sample & metric.isin("resting_heart_rate", "hrv_sdnn")) | is_sleep)
         .alias("n_recovery"),
     )
+    # All signals travel as one struct column: a model that reads only some of
+    # them still plans the identical aggregate, so energy, protein and recovery
+    # share one exchange instead of each re-reading the records.
+    return (records.filter(needed).filter(is_sample | is_sleep)
+            .groupBy("subject_id", F.col("local_date").alias("day"))
+            .agg(signals.alias("d"))
+            .select("subject_id", "day", "d.*"))
 
 
 def daily_energy(device: DataFrame, food: DataFrame) -> DataFrame:
@@ -155,25 +159,80 @@ def calendar_days(energy: DataFrame, windows: DataFrame) -> DataFrame:
         F.date_format("day", "EEEE").alias("day_of_week"), flag.alias("is_analysis_window"))
 
 
-def daily_fact(calendar: DataFrame, energy: DataFrame, protein: DataFrame, recovery: DataFrame,
-               pivot: DataFrame) -> DataFrame:
-    """The daily fact table: the calendar left-joined to the four daily models.
-
-    Only total_working_sets is filled (with 0). Columns come out in contract
-    order with their natural types; nothing is cast, so the contract check
-    before writing sees any drift instead of hiding it.
+def daily_fact(device: DataFrame, food: DataFrame, weights: DataFrame, pivot: DataFrame,
+               windows: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """The daily fact table: every calendar day of each subject's energy span.
+
+    Built in one pass so each input is read and shuffled once. The per-day
+    device, food and training aggregates are already partitioned by
+    (subject_id, day) and full-join without a further shuffle. One window per
+    subject (one row per observed day or weigh-in day, so bounded by the
+    calendar) then carries the latest weight forward, finds the span from the
+    first to the last energy day and the next observed day; each observed day
+    expands into itself plus the empty days up to the next one. Equals the
+    calendar left-joined to the energy, protein, recovery and volume models:
+    only total_working_sets is filled (with 0), and columns come out in
+    contract order with their natural types, nothing cast.
     """
     key = ["subject_id", "day"]
-    fact = (
-        calendar.select(*key, "is_analysis_window")
-        .join(energy.select(*key, "active_kcal", "basal_kcal", "tdee_kcal", "intake_kcal",
-                            "net_balance_kcal"), key, "left")
-        .join(protein.select(*key, "protein_g", "protein_g_per_kg", "weight_lbs"), key, "left")
-        .join(recovery.select(*key, "resting_hr_bpm", "hrv_sdnn_ms", "sleep_hours"), key, "left")
-        .join(pivot, key, "left")
-        .withColumn("total_working_sets", F.coalesce(F.col("total_working_sets"), F.lit(0)))
+    meals = food.select("subject_id", F.col("log_date").alias("day"),
+                        F.col("food_calories").alias("intake_kcal"), "protein_g",
+                        F.lit(True).alias("has_food"))
+    observed = (device.select(*key, "active_kcal", "basal_kcal", "n_burn", "resting_hr_bpm",
+                              "hrv_sdnn_ms", "asleep_minutes")
+                .join(meals, key, "full").join(pivot, key, "full")
+                .withColumn("side", F.lit(1)))
+    weigh_days = weights.groupBy("subject_id", F.col("log_date").alias("day")).agg(
+        F.max("weight_lbs").alias("reading")).withColumn("side", F.lit(0))
+    rows = observed.unionByName(weigh_days, allowMissingColumns=True)
+
+    energy_day = (F.col("side") == 1) & ((F.coalesce(F.col("n_burn"), F.lit(0)) > 0)
+                                          | F.coalesce(F.col("has_food"), F.lit(False)))
+    subject = Window.partitionBy("subject_id")
+    ordered = subject.orderBy("day", "side")
+    rows = rows.withColumns({
+        "weight_asof": F.last("reading", ignorenulls=True).over(
+            ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "d0": F.min(F.when(energy_day, F.col("day"))).over(subject),
+        "d1": F.max(F.when(energy_day, F.col("day"))).over(subject),
+        "next_day": F.min(F.when(F.col("side") == 1, F.col("day"))).over(
+            ordered.rowsBetween(1, Window.unboundedFollowing)),
+        "energy_day": energy_day,
+    })
+    span = rows.filter((F.col("side") == 1) & F.col("day").between(F.col("d0"), F.col("d1")))
+    last_day = F.least(F.coalesce(F.date_sub("next_day", 1), F.col("d1")), F.col("d1"))
+    days = span.withColumn("cal_day", F.explode(F.sequence(F.col("day"), last_day)))
+
+    def today(c: F.Column) -> F.Column:
+        return F.when(F.col("cal_day") == F.col("day"), c)
+
+    has_food = F.coalesce(F.col("has_food"), F.lit(False))
+    tdee = F.when(F.col("energy_day"), F.coalesce(F.col("active_kcal"), F.lit(0.0))
+                  + F.coalesce(F.col("basal_kcal"), F.lit(0.0)))
+    weight = F.when(has_food, F.col("weight_asof"))
+    per_kg = F.round(F.try_divide(F.col("protein_g"), weight / F.lit(s.lb_per_kg)), 2)
+    w = windows.select("subject_id", "window_start", "window_end")
+    flag = F.coalesce(F.col("cal_day").between(F.col("window_start"), F.col("window_end")),
+                      F.lit(False))
+    return days.join(w, "subject_id", "left").select(
+        "subject_id", F.col("cal_day").alias("day"), flag.alias("is_analysis_window"),
+        today(F.col("active_kcal")).alias("active_kcal"),
+        today(F.col("basal_kcal")).alias("basal_kcal"),
+        today(tdee).alias("tdee_kcal"),
+        today(F.col("intake_kcal")).alias("intake_kcal"),
+        today(F.col("intake_kcal") - tdee).alias("net_balance_kcal"),
+        today(F.col("protein_g")).alias("protein_g"),
+        today(per_kg).alias("protein_g_per_kg"),
+        today(weight).alias("weight_lbs"),
+        today(F.col("resting_hr_bpm")).alias("resting_hr_bpm"),
+        today(F.col("hrv_sdnn_ms")).alias("hrv_sdnn_ms"),
+        today(F.round(F.col("asleep_minutes") / F.lit(60.0), 2)).alias("sleep_hours"),
+        today(F.col("arms_volume_lbs")).alias("arms_volume_lbs"),
+        today(F.col("legs_volume_lbs")).alias("legs_volume_lbs"),
+        today(F.col("trunk_volume_lbs")).alias("trunk_volume_lbs"),
+        today(F.col("total_volume_lbs")).alias("total_volume_lbs"),
+        F.coalesce(today(F.col("total_working_sets")), F.lit(0)).alias("total_working_sets"),
     )
-    return fact.select(*[f.name for f in DAILY_FACT.fields])
 
 
 def observed_days(samples: DataFrame, sleep: DataFrame, food: DataFrame) -> DataFrame:

@@ -183,8 +183,8 @@ class Warehouse:
 
     @cached_property
     def daily_fact(self) -> DataFrame:
-        return daily.daily_fact(self.calendar_days, self.daily_energy, self.daily_protein,
-                                self.daily_recovery, self.volume_pivot)
+        return daily.daily_fact(self.daily_device, self.bronze.food_days, self.bronze.weights,
+                                self.volume_pivot, self.analysis_windows, self.settings)
 
     @cached_property
     def observed_days(self) -> DataFrame:
