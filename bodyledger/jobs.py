@@ -27,6 +27,16 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_raw(spark, root)
 
 
+def _checked(spark: SparkSession, root: str, warehouse_root: str | None) -> Warehouse:
+    """Model graph for the data checks: over a built warehouse when one is named,
+    so each checked table is read from storage rather than recomputed."""
+    wh = _wh(spark, root)
+    if warehouse_root is not None:
+        for name, df in warehouse_plans.warehouse_tables(spark, warehouse_root).items():
+            wh.__dict__[name] = df
+    return wh
+
+
 # --- scalar functions over whole tables ---------------------------------------------
 
 def parse_times(spark: SparkSession, root: str) -> DataFrame:
@@ -322,16 +332,17 @@ def fat_comparison_long(spark: SparkSession, root: str) -> DataFrame:
 
 # --- data checks -------------------------------------------------------------------------
 
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_not_null(_wh(spark, root).checked_tables())
+def check_not_null(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    return quality.check_not_null(_checked(spark, root, warehouse_root).checked_tables())
 
 
-def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(_wh(spark, root).checked_tables())
+def check_unique(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    return quality.check_unique(_checked(spark, root, warehouse_root).checked_tables())
 
 
-def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_accepted_values(_wh(spark, root).checked_tables())
+def check_accepted_values(spark: SparkSession, root: str,
+                          warehouse_root: str | None = None) -> DataFrame:
+    return quality.check_accepted_values(_checked(spark, root, warehouse_root).checked_tables())
 
 
 def check_exercises_mapped(spark: SparkSession, root: str) -> DataFrame:
@@ -343,8 +354,8 @@ def check_contract(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_contract(spark, _wh(spark, root).daily_fact)
 
 
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    wh = _wh(spark, root)
+def quality_gate(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    wh = _checked(spark, root, warehouse_root)
     return quality.quality_gate(wh.checked_tables(), wh.bronze.sets)
 
 

@@ -137,32 +137,58 @@ def enforce_contract(df: DataFrame, contract: T.StructType = DAILY_FACT) -> Data
     return df
 
 
+def _table_report(table: str, df: DataFrame, checks: Checks) -> DataFrame | None:
+    """All gate checks of one table from a single pass over it.
+
+    The table is grouped once by its grain key with every NULL and accepted-value
+    count as partial aggregates; a second, tiny aggregation turns the groups into
+    the duplicate-key count. Tables without a grain key are aggregated directly.
+    """
+    nn = next((cols for t, cols in checks.not_null if t == table), ())
+    key = next((cols for t, cols in checks.unique if t == table), ())
+    acc = [(c, v) for t, c, v in checks.accepted if t == table]
+    if not (nn or key or acc):
+        return None
+    measures = {f"nn_{c}": F.count_if(F.col(c).isNull()) for c in nn}
+    measures.update({f"av_{c}": F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(list(v)))
+                     for c, v in acc})
+    rows = []
+    if key:
+        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                       *[m.alias(k) for k, m in measures.items()])
+        skip_null_key = F.col(key[0]).isNotNull() if len(key) == 1 else F.lit(True)
+        totals = grouped.agg(
+            F.count_if((F.col("_n") > 1) & skip_null_key).alias("uq"),
+            *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in measures])
+        rows.append(("unique", ",".join(key), F.col("uq")))
+    else:
+        totals = df.agg(*[m.alias(k) for k, m in measures.items()])
+    rows += [("not_null", c, F.col(f"nn_{c}")) for c in nn]
+    rows += [("accepted_values", c, F.col(f"av_{c}")) for c, _ in acc]
+    stack = F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"),
+                 value.cast("bigint").alias("n_failures")) for check, col, value in rows]))
+    return totals.select(F.lit(table).alias("table_name"), stack.alias("r")).select(
+        "table_name", "r.*")
+
+
 def quality_gate(tables: dict[str, DataFrame], sets: DataFrame,
                  checks: Checks = CHECKS) -> DataFrame:
-    """Every check as one row: (table_name, check_name, column_name, n_failures, passed)."""
-    nn = null_counts(tables, checks).select(
-        "table_name", F.lit("not_null").alias("check_name"), "column_name", "n_failures")
-    uq = []
-    for table, cols in checks.unique:
-        df = tables[table]
-        if len(cols) == 1:
-            df = df.filter(F.col(cols[0]).isNotNull())
-        n_dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.count_if(F.col("n") > 1).alias("n_failures"))
-        uq.append(n_dup.select(F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"),
-                               F.lit(",".join(cols)).alias("column_name"), "n_failures"))
-    av = []
-    for table, col, values in checks.accepted:
-        n_bad = tables[table].agg(
-            F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(values))).alias("n_failures"))
-        av.append(n_bad.select(F.lit(table).alias("table_name"),
-                               F.lit("accepted_values").alias("check_name"),
-                               F.lit(col).alias("column_name"), "n_failures"))
+    """Every check as one row: (table_name, check_name, column_name, n_failures, passed).
+
+    Each table is read by exactly one aggregation, whatever the number of its checks.
+    """
+    names = []
+    for group in (checks.not_null, checks.unique, checks.accepted):
+        for item in group:
+            if item[0] not in names:
+                names.append(item[0])
+    parts = [r for r in (_table_report(t, tables[t], checks) for t in names) if r is not None]
     em = check_exercises_mapped(sets, tables["exercise_dim"]).agg(
         F.count(F.lit(1)).alias("n_failures")).select(
         F.lit("workout_sets").alias("table_name"), F.lit("exercises_mapped").alias("check_name"),
         F.lit("exercise_name").alias("column_name"), "n_failures")
-    report = _union([nn, *uq, *av, em])
+    report = _union([*parts, em])
     return report.select("table_name", "check_name", "column_name",
                          F.col("n_failures").cast("bigint").alias("n_failures"),
                          (F.col("n_failures") == 0).alias("passed"))

@@ -96,14 +96,29 @@ class Warehouse:
     back from bronze storage.
     """
 
-    def __init__(self, bronze, s: Settings = DEFAULT):
+    def __init__(self, bronze, s: Settings = DEFAULT, stage_dir: str | None = None):
         self.bronze = bronze
         self.spark: SparkSession = bronze.spark
         self.settings = s
+        self.stage_dir = stage_dir
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, root: str, s: Settings = DEFAULT) -> Warehouse:
-        return cls(Bronze(RawTables(spark, root), s), s)
+    def from_raw(cls, spark: SparkSession, root: str, s: Settings = DEFAULT,
+                 stage_dir: str | None = None) -> Warehouse:
+        return cls(Bronze(RawTables(spark, root), s), s, stage_dir)
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` itself, or, with a stage folder, written there once and read back.
+
+        Staging is for jobs that read one model from several places: without it
+        each reader would recompute the model from the raw records, since the
+        optimizer plans every reader's column subset separately.
+        """
+        if self.stage_dir is None:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # --- staging -------------------------------------------------------------------
     @cached_property
@@ -146,7 +161,7 @@ class Warehouse:
     # --- daily models --------------------------------------------------------------
     @cached_property
     def daily_device(self) -> DataFrame:
-        return daily.daily_device(self.bronze.health_records)
+        return self._staged("daily_device", daily.daily_device(self.bronze.health_records))
 
     @cached_property
     def daily_energy(self) -> DataFrame:
@@ -183,8 +198,9 @@ class Warehouse:
 
     @cached_property
     def daily_fact(self) -> DataFrame:
-        return daily.daily_fact(self.daily_device, self.bronze.food_days, self.bronze.weights,
-                                self.volume_pivot, self.analysis_windows, self.settings)
+        return self._staged("daily_fact", daily.daily_fact(
+            self.daily_device, self.bronze.food_days, self.bronze.weights, self.volume_pivot,
+            self.analysis_windows, self.settings))
 
     @cached_property
     def observed_days(self) -> DataFrame:

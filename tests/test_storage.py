@@ -82,3 +82,11 @@ def test_ingest_counts_every_source(spark, small_root, scratch):
     assert "population_bodycomp" in with_survey and "population_bodycomp" not in without
     wh = Warehouse.from_raw(spark, small_root)
     assert with_survey["scan_rows"] == wh.bronze.scan_rows.count()
+
+
+def test_gate_over_a_built_warehouse_equals_the_gate_over_models(spark, small_root, scratch):
+    wh_root = f"{scratch}/wh"
+    jobs.warehouse_build(spark, small_root, dest=wh_root)
+    stored = rows(jobs.quality_gate(spark, small_root, warehouse_root=wh_root))
+    direct = rows(jobs.quality_gate(spark, small_root))
+    assert stored == direct and len(stored) == 38
