@@ -95,8 +95,25 @@ def latest_export_records(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).bronze.latest_export_records
 
 
-def health_records_typed(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).bronze.health_records
+def health_records_typed(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Typed current records, landed with one partition per metric and read back."""
+    from bodyledger.plans.storage import SnapshotWriter
+    from bodyledger.schemas import HEALTH_RECORDS_TYPED
+
+    writer = SnapshotWriter(spark, dest or run_dir(spark, "health_records"))
+    typed = _wh(spark, root).bronze.health_records
+    stored = writer.write("health_records", typed.sortWithinPartitions("metric"),
+                          partition_by=["metric"])
+    writer.commit()
+    return stored.select(*HEALTH_RECORDS_TYPED.fieldNames())
+
+
+def export_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject: exports landed, the current one, superseded and kept rows."""
+    from bodyledger.sources.health import export_coverage as coverage
+
+    bronze = _wh(spark, root).bronze
+    return coverage(bronze.raw.health_records, bronze.health_records)
 
 
 def food_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +203,11 @@ def percentile_cuts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- daily models -------------------------------------------------------------------
 
+def daily_device(spark: SparkSession, root: str) -> DataFrame:
+    """Every device signal per subject and day, the input of the daily models."""
+    return _wh(spark, root).daily_device
+
+
 def food_days(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).bronze.food_days
 
@@ -218,8 +240,15 @@ def calendar_days(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).calendar_days
 
 
-def daily_fact(spark: SparkSession, root: str) -> DataFrame:
-    return quality.enforce_contract(_wh(spark, root).daily_fact)
+def daily_fact(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The daily fact table, checked against its contract, written, and read back."""
+    from bodyledger.plans.storage import SnapshotWriter
+
+    fact = quality.enforce_contract(_wh(spark, root).daily_fact)
+    writer = SnapshotWriter(spark, dest or run_dir(spark, "daily_fact"))
+    stored = writer.write("daily_fact", fact)
+    writer.commit()
+    return stored
 
 
 def observed_days(spark: SparkSession, root: str) -> DataFrame:

@@ -138,3 +138,27 @@ def health_xml_rejects(spark: SparkSession, path: str,
     bad = ~F.col("matched") | F.col("r._corrupt").isNotNull()
     return parsed.groupBy("file_path", "export_id").agg(
         F.count("*").alias("n_records"), F.count_if(bad).alias("n_rejected"))
+
+
+def export_coverage(records: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per subject: exports landed, the current one, and what became of its rows.
+
+    superseded_rows are rows of older exports (replaced by the current
+    snapshot); kept_rows are current rows of the ten known types, of which
+    unparsed_start_rows have a start time that did not parse.
+    """
+    per_export = records.groupBy("subject_id", "export_id").agg(
+        F.max("exported_at").alias("exported_at"), F.count(F.lit(1)).alias("n"))
+    summary = per_export.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("n_exports"), F.sum("n").alias("total_rows"),
+        F.max_by(F.struct("export_id", "exported_at", "n"),
+                 F.struct("exported_at", "export_id")).alias("c"))
+    kept = typed.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("kept_rows"),
+        F.count_if(F.col("start_ts").isNull()).alias("unparsed_start_rows"))
+    return summary.join(kept, "subject_id", "left").select(
+        "subject_id", "n_exports", F.col("c.export_id").alias("current_export_id"),
+        F.col("c.exported_at").alias("current_exported_at"), F.col("c.n").alias("current_rows"),
+        (F.col("total_rows") - F.col("c.n")).alias("superseded_rows"),
+        F.coalesce(F.col("kept_rows"), F.lit(0)).alias("kept_rows"),
+        F.coalesce(F.col("unparsed_start_rows"), F.lit(0)).alias("unparsed_start_rows"))
