@@ -24,23 +24,21 @@ _ATTRIBUTE = {"health_records": "health_records", "food_days": "food_days",
               "guideline_targets": "guideline_targets"}
 
 
-def _write_health(writer: SnapshotWriter, records: DataFrame) -> DataFrame:
-    # Sorting by metric within each task keeps one open file per metric per task;
-    # no shuffle is added, so a metric with most of the rows is still spread over
-    # every task.
-    return writer.write("health_records", records.sortWithinPartitions("metric"),
-                        partition_by=["metric"])
+# Health records are written partitioned by metric, sorted by metric within each
+# task so each task keeps one open file per metric; no shuffle is added, so a
+# metric holding most of the rows is still spread over every task.
 
 
 def bronze_write(spark: SparkSession, bronze: Bronze, root: str) -> DataFrame:
     """Land typed health records (one partition per metric), food days, weigh-ins and
     sets as a new bronze snapshot; one row per (table_name, metric) with rows written."""
     writer = SnapshotWriter(spark, root)
-    health = _write_health(writer, bronze.health_records)
-    others = {name: writer.write(name, getattr(bronze, attr))
-              for name, attr in [("food_days", "food_days"), ("weights", "weights"),
-                                 ("sets", "sets")]}
+    written = writer.write_many({
+        "health_records": (bronze.health_records.sortWithinPartitions("metric"), ["metric"]),
+        "food_days": bronze.food_days, "weights": bronze.weights, "sets": bronze.sets})
     writer.commit()
+    health = written.pop("health_records")
+    others = written
     counts = health.groupBy(F.lit("health_records").alias("table_name"), "metric").agg(
         F.count(F.lit(1)).alias("n_rows"))
     for name, df in others.items():
@@ -54,16 +52,13 @@ def ingest_sources(spark: SparkSession, raw: RawTables, root: str, include_surve
     """Land every raw source as one bronze snapshot; one row per table with its row count."""
     bronze = Bronze(raw, s)
     writer = SnapshotWriter(spark, root)
-    written = []
-    for source, name in LANDED:
-        if name == "population_bodycomp" and not include_survey:
-            continue
-        if name == "health_records":
-            df = _write_health(writer, bronze.health_records)
-        else:
-            df = writer.write(name, getattr(bronze, _ATTRIBUTE[name]))
-        written.append((source, name, df))
+    landed = [(source, name) for source, name in LANDED
+              if include_survey or name != "population_bodycomp"]
+    plans = {name: getattr(bronze, _ATTRIBUTE[name]) for _, name in landed}
+    plans["health_records"] = (bronze.health_records.sortWithinPartitions("metric"), ["metric"])
+    stored = writer.write_many(plans)
     writer.commit()
+    written = [(source, name, stored[name]) for source, name in landed]
     counts = None
     for source, name, df in written:
         c = df.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -8,7 +8,8 @@ and nothing is deleted: earlier snapshots stay until an operator prunes them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,23 @@ class SnapshotWriter:
         writer.parquet(self.table_path(name))
         return self.read(name, df.schema)
 
+    def write_many(self, tables: Mapping[str, DataFrame | tuple[DataFrame, Iterable[str]]],
+                   max_parallel: int = 8) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; returns them read back.
+
+        Each value is a DataFrame or (DataFrame, partition columns). Small
+        tables then share the cluster instead of running one after another.
+        """
+        def one(item):
+            name, value = item
+            df, parts = value if isinstance(value, tuple) else (value, ())
+            return name, self.write(name, df, parts)
+
+        if not tables:
+            return {}
+        with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+            return dict(pool.map(one, tables.items()))
+
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

@@ -15,11 +15,16 @@ from bodyledger.plans.models import Warehouse
 from bodyledger.plans.storage import SnapshotWriter, latest_snapshot
 from bodyledger.settings import DEFAULT, Settings
 
-SILVER = ["scan_table", "daily_energy", "daily_protein", "daily_recovery", "daily_training_volume",
-          "volume_pivot", "analysis_windows", "window_volume"]
-GOLD = ["calendar_days", "daily_fact", "scan_change_full", "region_dim", "exercise_dim",
-        "bodyfat_percentile_dim"]
-MARTS = ["energy_reconciliation"]
+# Build layers: every table of a layer depends only on earlier layers, so a
+# layer's tables are written concurrently and read back before the next layer.
+LAYERS = [
+    ["scan_table", "daily_device", "daily_training_volume", "volume_pivot", "region_dim",
+     "exercise_dim", "bodyfat_percentile_dim"],
+    ["daily_energy", "daily_protein", "daily_recovery", "analysis_windows"],
+    ["calendar_days", "daily_fact", "scan_change_full", "window_volume"],
+    ["scan_change"],
+    ["energy_reconciliation"],
+]
 # The twelve tables a build reports, in layer order.
 REPORTED = ["scan_table", "daily_energy", "daily_protein", "daily_recovery",
             "daily_training_volume", "calendar_days", "daily_fact", "scan_change",
@@ -29,29 +34,23 @@ PUBLISHED = ["scan_change", "energy_reconciliation", "scan_table", "daily_traini
              "daily_fact", "bodyfat_percentile_dim"]
 
 
-def _materialise(wh: Warehouse, writer: SnapshotWriter, names: list[str]) -> None:
-    for name in names:
-        df = getattr(wh, name)
-        if name == "daily_fact":
-            df = enforce_contract(df)
-        # The read-back table replaces the lazy plan for every later model.
-        wh.__dict__[name] = writer.write(name, df)
-
-
 def warehouse_build(spark: SparkSession, bronze, dest: str, s: Settings = DEFAULT,
                     register_views: bool = True) -> DataFrame:
     """Build silver, gold and mart tables into a new warehouse snapshot.
 
     ``bronze`` supplies the typed inputs (a ``Bronze`` or ``StoredBronze``).
-    The daily fact table is written only if it meets its column contract.
-    Returns one row per reported table with its row count, read from storage.
+    Layer by layer, tables are written and read back, and the read-back table
+    replaces the lazy plan for every later model. The daily fact table is
+    written only if it meets its column contract. Returns one row per reported
+    table with its row count, read from storage.
     """
     wh = Warehouse(bronze, s)
     writer = SnapshotWriter(spark, dest)
-    _materialise(wh, writer, SILVER)
-    _materialise(wh, writer, GOLD)
-    wh.__dict__["scan_change"] = writer.write("scan_change", wh.scan_change)
-    _materialise(wh, writer, MARTS)
+    for layer in LAYERS:
+        plans = {name: getattr(wh, name) for name in layer}
+        if "daily_fact" in plans:
+            plans["daily_fact"] = enforce_contract(plans["daily_fact"])
+        wh.__dict__.update(writer.write_many(plans))
     writer.commit()
     tables = {name: writer.read(name) for name in REPORTED}
     if register_views:
@@ -79,8 +78,8 @@ def publish_tables(spark: SparkSession, warehouse_root: str, dest: str) -> DataF
     """
     src = latest_snapshot(spark, warehouse_root)
     writer = SnapshotWriter(spark, dest)
-    published = {name: writer.write(name, spark.read.parquet(f"{src}/{name}"))
-                 for name in PUBLISHED}
+    published = writer.write_many({name: spark.read.parquet(f"{src}/{name}")
+                                   for name in PUBLISHED})
     writer.commit()
     counts = None
     for name, df in published.items():

@@ -59,11 +59,9 @@ def weekly_run(spark: SparkSession, raw_root: str, work_root: str, s: Settings =
         writer = SnapshotWriter(spark, analysis_root)
 
         def analyses():
-            total = 0
-            for name in ANALYSES:
-                total += writer.write(name, getattr(wh, name)).count()
+            stored = writer.write_many({name: getattr(wh, name) for name in ANALYSES})
             writer.commit()
-            return total
+            return sum(df.count() for df in stored.values())
 
         step("analyses", analyses)
         step("publish", lambda: publish_tables(spark, wh_root, public_root)
