@@ -289,6 +289,11 @@ def regional_spearman(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).regional_spearman
 
 
+def weekly_set_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly working sets per muscle group against the hypertrophy guideline."""
+    return _wh(spark, root).weekly_set_volume
+
+
 def protein_adherence(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).protein_adherence
 

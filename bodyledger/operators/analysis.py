@@ -312,3 +312,21 @@ def subject_overview(reconciliation: DataFrame, change: DataFrame, summary: Data
                 "implied_fat_change_lbs", "fat_reconciliation_gap_lbs", "mean_protein_g_per_kg",
                 "water_pct", "protein_in_range", "latest_band")
     )
+
+
+def weekly_set_volume(mapped: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Working sets and volume per subject, week (starting Monday) and muscle group,
+    against the 10–20 weekly sets per muscle of the hypertrophy guideline.
+
+    Unmapped exercises have no muscle group and are left out.
+    """
+    low, high = F.lit(s.weekly_sets_low), F.lit(s.weekly_sets_high)
+    week = F.to_date(F.date_trunc("week", F.col("workout_date")))
+    weekly = mapped.filter(F.col("muscle_group").isNotNull()).groupBy(
+        "subject_id", week.alias("week_start"), "region", "muscle_group"
+    ).agg(F.count(F.lit(1)).alias("working_sets"), F.sum("volume_lbs").alias("volume_lbs"))
+    return weekly.select(
+        "subject_id", "week_start", "region", "muscle_group", "working_sets", "volume_lbs",
+        low.alias("low"), high.alias("high"),
+        F.col("working_sets").between(low, high).alias("in_range"))
+

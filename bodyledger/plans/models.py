@@ -258,6 +258,10 @@ class Warehouse:
     def regional_spearman(self) -> DataFrame:
         return analysis.regional_spearman(self.region_ranks, self.settings)
 
+    @cached_property
+    def weekly_set_volume(self) -> DataFrame:
+        return analysis.weekly_set_volume(self.mapped_sets, self.settings)
+
     @cached_property
     def protein_adherence(self) -> DataFrame:
         return analysis.protein_adherence(self.daily_fact, self.analysis_windows, self.settings)

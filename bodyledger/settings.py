@@ -27,6 +27,9 @@ class Settings:
     # Protein range for muscle hypertrophy, g per kg of body weight per day.
     protein_low_g_per_kg: float = 1.6
     protein_high_g_per_kg: float = 2.2
+    # Working sets per muscle per week for hypertrophy.
+    weekly_sets_low: float = 10.0
+    weekly_sets_high: float = 20.0
     # Number of subject buckets of the incrementally refreshed fact table.
     fact_buckets: int = 16
 

@@ -24,7 +24,8 @@ def guideline_targets(spark: SparkSession, s: Settings = DEFAULT) -> DataFrame:
          "g/kg/day", "ISSN/ACSM protein position stand"),
         ("protein_intake", "general_active_adult", 1.2, 1.6, "g/kg/day",
          "ACSM active-adult guidance"),
-        ("resistance_sets_per_muscle", "hypertrophy_weekly", 10.0, 20.0, "sets/week",
+        ("resistance_sets_per_muscle", "hypertrophy_weekly", s.weekly_sets_low,
+         s.weekly_sets_high, "sets/week",
          "ACSM/ hypertrophy volume guidance"),
         ("rep_range", "hypertrophy", 6.0, 12.0, "reps", "ACSM resistance-training guidelines"),
         ("weight_change_rate", "lean_gain_recommended_max", 0.25, 0.5, "lb/week",
