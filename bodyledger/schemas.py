@@ -57,11 +57,6 @@ HEALTH_RECORDS_TYPED = struct(
     ("subject_id", L), ("metric", S), ("source_name", S), ("unit", S), ("start_ts", TS),
     ("end_ts", TS), ("local_date", DATE), ("value_num", D), ("value_str", S))
 
-# Regional scan rows from either scan source.
-SCAN_ROWS = struct(
-    ("source_id", S), ("subject_id", L), ("scan_date", DATE), ("region", S), ("fat_pct", D),
-    ("total_mass_lbs", D), ("fat_mass_lbs", D), ("lean_mass_lbs", D), ("bmc_lbs", D))
-
 # The enforced column contract of the daily fact table.
 DAILY_FACT = struct(
     ("subject_id", L), ("day", DATE), ("is_analysis_window", B), ("active_kcal", D),
