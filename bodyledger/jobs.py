@@ -86,12 +86,14 @@ def convert_units(spark: SparkSession, root: str) -> DataFrame:
 
 
 def precision_band(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded 95% bands of the lean and fat change of every scan endpoint pair."""
     return _wh(spark, root).precision_band
 
 
 # --- sources ------------------------------------------------------------------------
 
 def latest_export_records(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each subject's newest wearable export; older snapshots drop out."""
     return _wh(spark, root).bronze.latest_export_records
 
 
@@ -117,87 +119,107 @@ def export_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def food_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Kept, dated food-log lines with typed calories and protein."""
     return _wh(spark, root).bronze.food_entries
 
 
 def calorie_days(spark: SparkSession, root: str) -> DataFrame:
+    """Daily calorie summaries; absent or unparseable numbers count as 0."""
     return _wh(spark, root).bronze.calorie_days
 
 
 def weight_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh-ins not marked deleted, with a usable date and weight."""
     return _wh(spark, root).bronze.weights
 
 
 def workout_sets(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per lifting set with a valid wall-clock start time."""
     return _wh(spark, root).bronze.sets
 
 
 def scan_report_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Scan date of each body-scan report, from its first qualifying line."""
     raw = RawTables(spark, root)
     return scans.scan_report_dates(raw.scan_pages, raw.subjects)
 
 
 def scan_report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Regional composition lines of every dated scan report."""
     return _wh(spark, root).bronze.scan_report_rows
 
 
 def combine_limbs(spark: SparkSession, root: str) -> DataFrame:
+    """Left plus right limb masses (kg) of each scan result, when both sides exist."""
     return scans.combine_limbs(RawTables(spark, root).scan_results).select(
         "result_id", "region", "fat_mass_kg", "lean_mass_kg", "bone_mass_kg", "total_mass_kg",
         "fat_pct")
 
 
 def scan_json_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Regional scan rows in lb from landed scan-result JSON."""
     return _wh(spark, root).bronze.scan_json_rows
 
 
 def population_bodycomp(spark: SparkSession, root: str) -> DataFrame:
+    """Survey respondents with demographics and a whole-body scan."""
     return _wh(spark, root).bronze.population_bodycomp
 
 
 def exercise_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The exercise-to-region lookup, unchanged."""
     return _wh(spark, root).exercise_dim
 
 
 def bodyfat_percentile_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The population body-fat percentile chart, unchanged."""
     return _wh(spark, root).bodyfat_percentile_dim
 
 
 # --- staging and joins ----------------------------------------------------------------
 
 def quantity_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric samples of the five daily quantity metrics, dated as written."""
     return _wh(spark, root).quantity_samples
 
 
 def sleep_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Sleep segments with start date, whole minutes and an asleep flag."""
     return _wh(spark, root).sleep_segments
 
 
 def set_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Every lifting set with workout date, volume and warm-up flag."""
     return _wh(spark, root).set_volume
 
 
 def scan_table(spark: SparkSession, root: str) -> DataFrame:
+    """Regional rows of both scan sources with lower-case regions."""
     return _wh(spark, root).scan_table
 
 
 def analysis_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's inclusive analysis window: override, else first to last scan."""
     return _wh(spark, root).analysis_windows
 
 
 def in_window_days(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fact days inside each subject's analysis window."""
     return _wh(spark, root).in_window_days
 
 
 def asof_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Each food-log day with the latest weigh-in on or before it."""
     return _wh(spark, root).asof_weight
 
 
 def mapped_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Working sets with body region and muscle group; unmapped sets keep NULLs."""
     return _wh(spark, root).mapped_sets
 
 
 def percentile_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's body-fat percentile cut points for its sex and age band."""
     return _wh(spark, root).percentile_cuts
 
 
@@ -209,34 +231,42 @@ def daily_device(spark: SparkSession, root: str) -> DataFrame:
 
 
 def food_days(spark: SparkSession, root: str) -> DataFrame:
+    """Daily food-log calorie and protein totals."""
     return _wh(spark, root).bronze.food_days
 
 
 def daily_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Daily device burn against food-log intake, with net balance."""
     return _wh(spark, root).daily_energy
 
 
 def daily_protein(spark: SparkSession, root: str) -> DataFrame:
+    """Daily protein per kg of the latest weight, with the device's protein total."""
     return _wh(spark, root).daily_protein
 
 
 def daily_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean resting heart rate and HRV, and asleep time."""
     return _wh(spark, root).daily_recovery
 
 
 def daily_training_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Working-set volume, sets and reps per day and region."""
     return _wh(spark, root).daily_training_volume
 
 
 def volume_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Daily training volume with one column per trainable region."""
     return _wh(spark, root).volume_pivot
 
 
 def window_volume(spark: SparkSession, root: str) -> DataFrame:
+    """In-window training volume per trainable region, 0 when untrained."""
     return _wh(spark, root).window_volume
 
 
 def calendar_days(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free calendar over each subject's energy days, window flagged."""
     return _wh(spark, root).calendar_days
 
 
@@ -252,40 +282,49 @@ def daily_fact(spark: SparkSession, root: str, dest: str | None = None) -> DataF
 
 
 def observed_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct days any energy or recovery input covers."""
     return _wh(spark, root).observed_days
 
 
 # --- scan change and analyses ---------------------------------------------------------
 
 def scan_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """First and last scan masses per region measured at both ends."""
     return _wh(spark, root).scan_endpoints
 
 
 def scan_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per-region lean and fat change with 95% band and resolvability."""
     return _wh(spark, root).scan_change
 
 
 def energy_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Does energy balance over the window explain the measured fat change?"""
     return _wh(spark, root).energy_reconciliation
 
 
 def lean_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-body lean change split into plausible muscle and water."""
     return _wh(spark, root).lean_decomposition
 
 
 def lean_decomposition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The served lean split, with the muscle cap rounded first."""
     return _wh(spark, root).lean_decomposition_summary
 
 
 def regional_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Regional lean change beside in-window training volume."""
     return _wh(spark, root).regional_growth
 
 
 def region_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Mean-tie ranks of each subject's regions by change and volume."""
     return _wh(spark, root).region_ranks
 
 
 def regional_spearman(spark: SparkSession, root: str) -> DataFrame:
+    """Spearman correlation of regional volume with lean change."""
     return _wh(spark, root).regional_spearman
 
 
@@ -295,100 +334,123 @@ def weekly_set_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def protein_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Mean protein per kg over the window against the hypertrophy range."""
     return _wh(spark, root).protein_adherence
 
 
 def load_recovery_corr(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of daily training volume with each recovery signal."""
     return _wh(spark, root).load_recovery_corr
 
 
 def recovery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Window day count and mean recovery signals (0 without data)."""
     return _wh(spark, root).recovery_summary
 
 
 def volume_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Lean gain per 1000 lb of in-window volume, per region."""
     return _wh(spark, root).volume_efficiency
 
 
 def protein_source_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Device protein against the food log on window days with both."""
     return _wh(spark, root).protein_source_gap
 
 
 def window_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Logging coverage and mean energy balance over the window."""
     return _wh(spark, root).window_coverage
 
 
 def bodyfat_band(spark: SparkSession, root: str) -> DataFrame:
+    """Population band of each whole-body scan's fat %."""
     return _wh(spark, root).bodyfat_band
 
 
 def subject_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One overview row per reconciled subject."""
     return _wh(spark, root).subject_overview
 
 
 def survey_bodyfat_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Body-fat percentiles per sex and age band from survey respondents."""
     return _wh(spark, root).survey_bodyfat_percentiles
 
 
 def subject_population_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Share of same-band respondents at or below each subject's fat %."""
     return _wh(spark, root).subject_population_rank
 
 
 # --- served views ----------------------------------------------------------------------
 
 def scan_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-body scan history per subject in date order."""
     return _wh(spark, root).scan_totals
 
 
 def scan_change_report(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+    """Scan change without its percent columns; optionally one region."""
     return _wh(spark, root).scan_change_report(region)
 
 
 def recovery_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily load beside recovery signals and protein over each window."""
     return _wh(spark, root).recovery_series
 
 
 def protein_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily protein and protein per kg over each window."""
     return _wh(spark, root).protein_series
 
 
 def regional_report(spark: SparkSession, root: str) -> DataFrame:
+    """In-window training totals beside regional lean change, trained regions only."""
     return _wh(spark, root).regional_report
 
 
 def decomposition_long(spark: SparkSession, root: str) -> DataFrame:
+    """The served lean split as a muscle row and a water row per subject."""
     return _wh(spark, root).decomposition_long
 
 
 def fat_comparison_long(spark: SparkSession, root: str) -> DataFrame:
+    """Implied and observed fat change as two rows per subject."""
     return _wh(spark, root).fat_comparison_long
 
 
 # --- data checks -------------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Required warehouse columns holding NULLs, with counts."""
     return quality.check_not_null(_checked(spark, root, warehouse_root).checked_tables())
 
 
 def check_unique(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Duplicated grain keys of the warehouse tables."""
     return quality.check_unique(_checked(spark, root, warehouse_root).checked_tables())
 
 
 def check_accepted_values(spark: SparkSession, root: str,
                           warehouse_root: str | None = None) -> DataFrame:
+    """Values outside their accepted sets, with row counts."""
     return quality.check_accepted_values(_checked(spark, root, warehouse_root).checked_tables())
 
 
 def check_exercises_mapped(spark: SparkSession, root: str) -> DataFrame:
+    """Logged exercise names with no region in the lookup."""
     wh = _wh(spark, root)
     return quality.check_exercises_mapped(wh.bronze.sets, wh.exercise_dim)
 
 
 def check_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between the daily fact columns and their contract."""
     return quality.check_contract(spark, _wh(spark, root).daily_fact)
 
 
 def quality_gate(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """All 38 data checks, one row each, with pass or fail."""
     wh = _checked(spark, root, warehouse_root)
     return quality.quality_gate(wh.checked_tables(), wh.bronze.sets)
 
