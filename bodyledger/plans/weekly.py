@@ -50,8 +50,11 @@ def weekly_run(spark: SparkSession, raw_root: str, work_root: str, s: Settings =
                  "energy_reconciliation", "region_dim", "exercise_dim", "bodyfat_percentile_dim"]:
         wh.__dict__[name] = spark.read.parquet(f"{snap}/{name}")
     t0 = time.perf_counter()
-    # The gate report has exactly one row per check, so it is small by construction.
-    gate = quality_gate(wh.checked_tables(), stored.sets).collect()
+    # The gate report is stored beside the warehouse for inspection; it has exactly
+    # one row per check, so reading it back into the driver is small by construction.
+    gate_writer = SnapshotWriter(spark, f"{work_root}/quality")
+    gate = gate_writer.write("quality_gate", quality_gate(wh.checked_tables(), stored.sets)).collect()
+    gate_writer.commit()
     failed = sum(1 for row in gate if not row["passed"])
     log.append(("quality_gate", "passed" if failed == 0 else f"failed {failed} checks",
                 len(gate), round(time.perf_counter() - t0, 3)))
