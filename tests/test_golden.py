@@ -120,3 +120,10 @@ def test_window_is_31_dates_and_30_days(spark, golden_root):
     w = one(jobs.analysis_windows(spark, golden_root))
     assert w["window_days"] == 30
     assert jobs.in_window_days(spark, golden_root).count() == 30
+
+
+def test_weekly_run_on_clean_inputs_runs_every_step(spark, golden_root, tmp_path):
+    steps = {r["step"]: r["status"] for r in
+             jobs.weekly_run(spark, golden_root, str(tmp_path / "weekly")).collect()}
+    assert steps == {"ingest": "done", "warehouse_build": "done", "quality_gate": "passed",
+                     "analyses": "done", "publish": "done"}
