@@ -81,7 +81,8 @@ XML_ATTRIBUTES = {
     "device": "device", "unit": "unit", "creationDate": "creation_date",
     "startDate": "start_date", "endDate": "end_date", "value": "value",
 }
-_START_TAG = r'^\s*((?:[A-Za-z_:][-A-Za-z0-9_:.]*\s*=\s*"[^"]*"\s*)*)/?>'
+# The attributes of a start tag: name="value" or name='value' pairs up to '>' or '/>'.
+_START_TAG = r"""^\s*((?:[A-Za-z_:][-A-Za-z0-9_:.]*\s*=\s*(?:"[^"]*"|'[^']*')\s*)*)/?>"""
 
 
 def _xml_chunks(spark: SparkSession, path: str, export_pattern: str) -> DataFrame:

@@ -22,6 +22,7 @@ EXPORT = """<?xml version="1.0" encoding="UTF-8"?>
  </Record>
  <Record type="HKQuantityTypeIdentifierStepCount" sourceName="Fish & Chips" unit="count" startDate="2024-01-04 08:00:00 -0700" endDate="2024-01-04 08:10:00 -0700" value="300"/>
  <Record type="HKQuantityTypeIdentifierStepCount" sourceName="Phone" unit="count" startDate="2024-01-04 09:00:00 -0700" endDate="2024-01-04 09:10:00 -0700" value="1 &lt; 2"/>
+ <Record type='HKQuantityTypeIdentifierStepCount' sourceName='Ring "R1"' unit='count' startDate='2024-01-04 10:00:00 -0700' endDate='2024-01-04 10:10:00 -0700' value='12'/>
 </HealthData>
 """
 
@@ -37,13 +38,14 @@ def export_dir(scratch):
 
 def test_xml_scan_reads_nested_records_and_survives_a_bare_ampersand(spark, export_dir):
     got = health_xml_scan(spark, export_dir).collect()
-    assert [r["export_id"] for r in got] == [42] * 4
+    assert [r["export_id"] for r in got] == [42] * 5
     by_source = {r["source_name"]: r for r in got}
-    assert set(by_source) == {"Watch & Co", "Watch", "Tom’s Watch", "Phone"}
+    assert set(by_source) == {"Watch & Co", "Watch", "Tom’s Watch", "Phone", 'Ring "R1"'}
+    assert by_source['Ring "R1"']["value"] == "12"
     assert by_source["Phone"]["value"] == "1 < 2"
     assert by_source["Watch"]["unit"] is None
     rejects = health_xml_rejects(spark, export_dir).first()
-    assert (rejects["n_records"], rejects["n_rejected"]) == (5, 1)
+    assert (rejects["n_records"], rejects["n_rejected"]) == (6, 1)
 
 
 def test_xml_scan_of_a_missing_path_fails(spark, scratch):
