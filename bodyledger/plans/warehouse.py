@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bodyledger.operators.quality import enforce_contract
 from bodyledger.plans.models import Warehouse
 from bodyledger.plans.storage import SnapshotWriter, latest_snapshot
+from bodyledger.session import run_dir
 from bodyledger.settings import DEFAULT, Settings
 
 # Build layers: every table of a layer depends only on earlier layers, so a
@@ -40,17 +41,24 @@ def warehouse_build(spark: SparkSession, bronze, dest: str, s: Settings = DEFAUL
 
     ``bronze`` supplies the typed inputs (a ``Bronze`` or ``StoredBronze``).
     Layer by layer, tables are written and read back, and the read-back table
-    replaces the lazy plan for every later model. The daily fact table is
-    written only if it meets its column contract. Returns one row per reported
-    table with its row count, read from storage.
+    replaces the lazy plan for every later model. The twelve reported tables go
+    to the warehouse snapshot; intermediate models go to a separate work folder
+    of this run under the shared checkpoint folder, so the warehouse holds only
+    its tables. The daily fact table is written only if it meets its column
+    contract. Returns one row per reported table with its row count, read from
+    storage.
     """
     wh = Warehouse(bronze, s)
     writer = SnapshotWriter(spark, dest)
+    work = SnapshotWriter(spark, run_dir(spark, "build-work"))
     for layer in LAYERS:
         plans = {name: getattr(wh, name) for name in layer}
         if "daily_fact" in plans:
             plans["daily_fact"] = enforce_contract(plans["daily_fact"])
-        wh.__dict__.update(writer.write_many(plans))
+        reported = {n: df for n, df in plans.items() if n in REPORTED}
+        intermediate = {n: df for n, df in plans.items() if n not in REPORTED}
+        wh.__dict__.update(writer.write_many(reported))
+        wh.__dict__.update(work.write_many(intermediate))
     writer.commit()
     tables = {name: writer.read(name) for name in REPORTED}
     if register_views:

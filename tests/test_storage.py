@@ -90,3 +90,13 @@ def test_gate_over_a_built_warehouse_equals_the_gate_over_models(spark, small_ro
     stored = rows(jobs.quality_gate(spark, small_root, warehouse_root=wh_root))
     direct = rows(jobs.quality_gate(spark, small_root))
     assert stored == direct and len(stored) == 38
+
+
+def test_warehouse_snapshot_holds_only_its_tables(spark, small_root, scratch):
+    import os
+
+    wh_root = f"{scratch}/wh"
+    jobs.warehouse_build(spark, small_root, dest=wh_root)
+    snap = latest_snapshot(spark, wh_root).replace("file:", "")
+    stored = sorted(n for n in os.listdir(snap) if n != "committed")
+    assert stored == sorted(warehouse.REPORTED)
