@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodyledger.llm import bpe, decontamination, quality_rules, token_store
+from bodyledger.llm import bpe, decontamination, near_dedup, quality_rules, token_store
 from bodyledger.session import run_dir
 
 
@@ -51,3 +51,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "llm-tokens")
     token_store.write_tokens(_table(spark, root, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the smallest id of a group is kept."""
+    return near_dedup.near_duplicates(_table(spark, root, "documents"))
