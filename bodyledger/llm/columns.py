@@ -43,9 +43,9 @@ class Slice(NamedTuple):
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     """The UTF-8 bytes of a string column in slices of whole documents; null counts as empty."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"")
     if not len(texts):
         return
     _, ends, data = texts.buffers()
