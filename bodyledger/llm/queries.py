@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodyledger.llm import bpe, decontamination, near_dedup, quality_rules, token_store
+from bodyledger.llm import bpe, decontamination, near_dedup, quality_rules, suffix_dedup, token_store, window_dedup
 from bodyledger.session import run_dir
 
 
@@ -56,3 +56,17 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to; the smallest id of a group is kept."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the 50-word passages that a smaller document has, as counts and a digest."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = window_dedup.remove_repeated_windows(docs, keep=["doc_id"]).select("doc_id", "deduplicated.*")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the 50-byte strings that a smaller document has, as counts and a digest."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = suffix_dedup.remove_repeated_bytes(docs, keep=["doc_id"]).select("doc_id", "deduplicated.*")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
