@@ -191,3 +191,12 @@ def struct_of(**fields: DataType) -> StructType:
     for name, kind in fields.items():
         made = made.add(name, kind)
     return made
+
+
+def groups_of(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a value and its owner."""
+    order = np.lexsort((values, owner))
+    values, owner = values[order], owner[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    return values[new], owner[new]
