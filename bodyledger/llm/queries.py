@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodyledger.llm import bpe, decontamination, near_dedup, quality_rules, suffix_dedup, token_store, window_dedup
+from bodyledger.llm import (
+    bpe, decontamination, language_id, near_dedup, quality_classifier, quality_rules, suffix_dedup, token_store, toxicity,
+    window_dedup,
+)
+from bodyledger.llm.samples import fold
 from bodyledger.session import run_dir
 
 
@@ -70,3 +74,30 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     found = suffix_dedup.remove_repeated_bytes(docs, keep=["doc_id"]).select("doc_id", "deduplicated.*")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _labelled(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """Texts with a label, without those of the held-out fold."""
+    labels = _table(spark, root, "labels").select("doc_id", F.col(label).alias("label")).where(fold("doc_id", 3) != 1)
+    return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each text is of good quality, learned from two thirds of the labelled documents."""
+    scored = quality_classifier.score_quality(_table(spark, root, "documents"), _labelled(spark, root, "quality"), keep=["doc_id"])
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "quality.score",
+                         (F.col("quality.score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each text is toxic, learned from two thirds of the labelled documents."""
+    scored = toxicity.score_toxicity(_table(spark, root, "documents"), _labelled(spark, root, "toxic"), keep=["doc_id"])
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each text, learned from four fifths of the documents with a known one."""
+    docs = _table(spark, root, "documents")
+    found = language_id.identify_language(docs, docs.where(fold("doc_id", 5) != 0), keep=["doc_id"])
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
