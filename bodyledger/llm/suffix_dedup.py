@@ -237,13 +237,13 @@ def joined_runs(runs: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", into: str = "deduplicated",
-                          keep: list[str] | None = None) -> DataFrame:
+                          keep: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
     """``docs`` with a struct column of the text without byte strings that smaller documents have.
 
     A byte is removed if a string of 50 bytes around it also starts in a
     document with a smaller id. Fields: ``n_bytes``, ``n_removed``, ``n_spans``
-    (runs of removed bytes) and ``kept`` (the other bytes; a character may be
-    cut). Null texts are empty. Rows that share an id count as one document and
+    (runs of removed bytes) and ``kept`` (the other bytes). A character may be cut,
+    unless ``whole_characters`` also removes the rest of each. Null texts are empty. Rows that share an id count as one document and
     lose what any of them shares with smaller ids; rows without an id lose
     nothing. A column named ``into`` is replaced.
     """
@@ -267,6 +267,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                     found = read_marks(marks[row + i], RUN_PLACE)
                     found = found[found["end"] <= len(own)]
                     gone = covered(len(own), found["start"], found["end"])
+                    if whole_characters:
+                        character = np.cumsum((own & 0xC0) != 0x80)
+                        gone = (np.bincount(character, gone) > 0)[character]
                     spans = int((gone & ~np.concatenate(([False], gone[:-1]))).sum())
                     result = len(own), int(gone.sum()), spans, own[~gone].tobytes()
                 for name, value in zip(KEPT.names, result, strict=True):
