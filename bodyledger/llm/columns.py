@@ -25,6 +25,9 @@ SLICE_BYTES = 1 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Every ASCII byte but letters and digits: what separates words without their punctuation.
+BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 #: Maps A-Z to a-z and leaves every other byte.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

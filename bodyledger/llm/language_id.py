@@ -13,10 +13,11 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType
 
-from bodyledger.llm.columns import LOWER, annotate, find_words, per_document, ranges, struct_of, text_slices, word_hashes
+from bodyledger.llm.columns import (
+    BREAKS, LOWER, annotate, find_words, per_document, ranges, struct_of, text_slices, word_hashes,
+)
 from bodyledger.llm.quality_rules import gram_codes
 from bodyledger.llm.samples import sample_by_label
-from bodyledger.llm.toxicity import BREAKS
 
 UNKNOWN = "und"
 #: Longest n-grams in bytes; known words, and known n-grams of each length.
@@ -89,7 +90,7 @@ class Model:
         return np.stack([*(per_document(each[:, i].astype(np.float64), words.first) for i in range(len(self.languages))), np.diff(words.first)], 1)
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int = 2000, text: str = "text",
+def identify_language(docs: DataFrame, labelled: DataFrame, per_language: int = 600, text: str = "text",
                       into: str = "language", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a struct column of the likeliest ``lang`` of each text and its ``score`` from 0 to 1.
 

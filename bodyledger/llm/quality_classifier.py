@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from bodyledger.llm.columns import annotate, struct_of
-from bodyledger.llm.samples import fit_logistic, logistic, sample_by_label
+from bodyledger.llm.samples import fit_logistic, labelled_texts, logistic
 
 #: Bytes that are compressed at a time, so that the dictionary counts in every part of a long text.
 CHUNK = 4096
@@ -55,19 +54,18 @@ class Compressors:
 _BUILT: dict[str, Compressors] = {}
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, per_label: int = 4000, text: str = "text",
+def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4000, text: str = "text",
                   into: str = "quality", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a struct column holding the ``score`` of each text: the chance that it is labelled 1.
 
-    ``labelled`` has doc_id, text and label (1 good, 0 bad; others are ignored).
+    ``labels`` has the doc_id and label of documents in ``docs`` (1 good, 0 bad; others are ignored).
     The model is fitted on about ``per_label`` rows of each label, half for the
     dictionaries and half for the calibration; whole texts are scored. Null
     texts count as empty. Without rows of both labels every score is 0.5. A
     column named ``into`` is replaced.
     """
-    rows = sample_by_label(labelled.where("label in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label"), "label", per_label)
-    rows = sorted((r.label, r.doc_id is None, r.doc_id or 0, r.text.encode()) for r in rows.collect())
-    good, bad = ([r[3] for r in rows if r[0] == label] for label in (1, 0))
+    rows = sorted((r.label, r.doc_id, r.text.encode()) for r in labelled_texts(docs, labels, per_label, text).collect())
+    good, bad = ([r[2] for r in rows if r[0] == label] for label in (1, 0))
     shared = docs.sparkSession.sparkContext.broadcast((dictionary(good[::2]), dictionary(bad[::2])))
     weights = np.zeros(4)
     if good and bad:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from bodyledger.llm.columns import (
-    BYTE_VALUES, WHITE, annotate, covered, find_words, mixed, per_document, prefix_hashes, range_hashes,
+    BREAKS, BYTE_VALUES, WHITE, annotate, covered, find_words, mixed, per_document, prefix_hashes, range_hashes,
     stored, struct_of, text_slices, window_starts, word_hashes,
 )
 
@@ -30,14 +30,14 @@ from bodyledger.llm.columns import (
 ORDER = 5
 #: N-grams are stored under their code modulo this prime, which bounds every array of the model.
 HASHES = 4_194_301
-#: Bytes of typical text that are added to a document's own, so that short texts are judged mildly.
-PRIOR_BYTES = 200
+#: Words of typical text that are added to a document's own, so that short texts are judged mildly.
+PRIOR_WORDS = 30
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
 RULES = struct_of(n_words=LongType(), word_chars=LongType(), n_symbols=LongType(), n_dup_lines=LongType(),
-                  n_repeat_words=LongType(), base_failed=BooleanType(), n_bytes=LongType(), bits=DoubleType())
+                  n_repeat_words=LongType(), base_failed=BooleanType(), n_terms=LongType(), bits=DoubleType())
 
 
 def _repeated(document: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,8 +216,8 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
     """``docs`` with a struct column of the rules' counts and verdict.
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words stand in
-    5-word windows that the text has twice or more. ``bits_per_byte``: log2 of
-    the perplexity, ``lower`` and ``upper``: the band of its language, which
+    5-word windows that the text has twice or more. ``bits_per_word``: log2 of
+    the perplexity of a word (a run of letters and digits, with what follows it), ``lower`` and ``upper``: the band of its language, which
     reaches ``spread`` quartile distances beyond the quartiles of all its
     documents that pass the base rules. ``kept``: neither rule fails. Null and empty texts fail.
     Null languages form a group of their own. With ``keep`` (a few columns,
@@ -237,7 +237,7 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
             bits = np.zeros(len(data))
             for code in np.unique(own):
                 bits[own == code] = scorer.bits(grams[own == code], int(code))
-            parts.append(found | {"n_bytes": np.diff(bounds), "bits": per_document(bits, bounds)})
+            parts.append(found | {"n_terms": np.diff(find_words(data, bounds, BREAKS).first), "bits": per_document(bits, bounds)})
         joined = {k: np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64) for k in RULES.names if k != "base_failed"}
         failed = (joined["n_words"] < 10) | (100 * joined["n_repeat_words"] > 20 * joined["n_words"])
         return {k: pa.array(v.astype(np.float64 if k == "bits" else np.int64)) for k, v in joined.items()} | {"base_failed": pa.array(failed)}
@@ -247,18 +247,18 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
     if keep is not None:
         scored = stored(scored, "rules")
     group, own = F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), F.col(into)
-    facts = scored.where(~own["base_failed"]).select(group.alias("_group"), own["bits"].alias("bits"), own["n_bytes"].alias("n_bytes"))
+    facts = scored.where(~own["base_failed"]).select(group.alias("_group"), own["bits"].alias("bits"), own["n_terms"].alias("n_terms"))
     if keep is None:
         facts = stored(facts, "perplexities")
-    middle = facts.groupBy("_group").agg((F.sum("bits") / F.sum("n_bytes")).alias("_typical"))
-    rate = (F.col("bits") + PRIOR_BYTES * F.col("_typical")) / (F.col("n_bytes") + PRIOR_BYTES)
+    middle = facts.groupBy("_group").agg((F.sum("bits") / F.sum("n_terms")).alias("_typical"))
+    rate = (F.col("bits") + PRIOR_WORDS * F.col("_typical")) / (F.col("n_terms") + PRIOR_WORDS)
     quartiles = F.percentile_approx(rate, [0.25, 0.75], 10_000)
     bands = stored(facts.join(middle, "_group").groupBy("_group").agg(
         F.first("_typical").alias("_typical"), quartiles.alias("_q")).select(
         "_group", "_typical", (F.col("_q")[0] - spread * (F.col("_q")[1] - F.col("_q")[0])).alias("_lower"),
         (F.col("_q")[1] + spread * (F.col("_q")[1] - F.col("_q")[0])).alias("_upper")), "bands")
-    shrunk = (own["bits"] + PRIOR_BYTES * F.col("_typical")) / (own["n_bytes"] + PRIOR_BYTES)
-    judged = own.withField("bits_per_byte", shrunk).withField("lower", F.col("_lower")).withField("upper", F.col("_upper")).withField(
+    shrunk = (own["bits"] + PRIOR_WORDS * F.col("_typical")) / (own["n_terms"] + PRIOR_WORDS)
+    judged = own.withField("bits_per_word", shrunk).withField("lower", F.col("_lower")).withField("upper", F.col("_upper")).withField(
         "kept", ~own["base_failed"] & F.coalesce(shrunk.between(F.col("_lower"), F.col("_upper")), F.lit(False)))
     kept = [c for c in (docs.columns if keep is None else keep) if c != into]
     return scored.withColumn("_group", group).join(bands, "_group", "left").select(*(F.col(f"`{c}`") for c in kept), judged.alias(into))

@@ -47,7 +47,7 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The quality rules' counts for each document and whether it is kept."""
     judged = quality_rules.apply_rules(_table(spark, root, "documents"), keep=["doc_id"])
     return judged.select("doc_id", *(F.col("rules")[c].alias(c) for c in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits_per_byte", "lower", "upper")))
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits_per_word", "lower", "upper")))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
@@ -77,9 +77,8 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """Texts with a label, without those of the held-out fold."""
-    labels = _table(spark, root, "labels").select("doc_id", F.col(label).alias("label")).where(fold("doc_id", 3) != 1)
-    return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+    """One of the labels of each labelled document, without the held-out fold."""
+    return _table(spark, root, "labels").select("doc_id", F.col(label).alias("label")).where(fold("doc_id", 3) != 1)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ def fold(doc_id: str, folds: int) -> Column:
 def sample_by_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label (all of them if there are fewer), chosen by a hash of their ids.
 
-    ``rows`` has doc_id, text and the label. The labels are few: classes of a model.
+    ``rows`` has doc_id and the label. The labels are few: classes of a model.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
@@ -25,6 +25,16 @@ def sample_by_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     return rows.where(chosen)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, text: str) -> DataFrame:
+    """doc_id, text and label (0 or 1) of about ``per_label`` documents of each label.
+
+    The labels are sampled before their texts are looked up, so what is
+    broadcast to the documents is bounded by ``per_label``.
+    """
+    chosen = sample_by_label(labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int")), "label", per_label)
+    return docs.select("doc_id", F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: np.ndarray | float = 1e-3, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; ``ridge`` is a penalty matrix or one number for all weights."""
     size = features.shape[1]

@@ -11,11 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from bodyledger.llm.columns import LOWER, annotate, find_words, groups_of, struct_of, text_slices, word_hashes
-from bodyledger.llm.samples import fit_logistic, logistic, sample_by_label
+from bodyledger.llm.columns import BREAKS, LOWER, annotate, find_words, groups_of, struct_of, text_slices, word_hashes
+from bodyledger.llm.samples import fit_logistic, labelled_texts, logistic
 
 #: Words that name groups of people; swapping one for another must not change a score.
 IDENTITY_TERMS = """
@@ -27,8 +26,6 @@ IDENTITY_TERMS = """
     mujeres hombres cristianos musulmanes judíos negros blancos inmigrantes refugiados homosexuales discapacitados
 """.split()
 
-#: Every ASCII byte but letters and digits separates words.
-BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Words that the classifier knows besides the identity terms.
 TELLING_WORDS = 400
 SCORE = struct_of(score=DoubleType())
@@ -57,30 +54,30 @@ def telling_words(hashes: np.ndarray, toxic: np.ndarray, n_toxic: int, n_clean:
     return known[np.argsort(-np.abs(z), kind="stable")[:TELLING_WORDS]]
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 6000, fairness: float = 10.0,
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, fairness: float = 10.0,
                    text: str = "text", into: str = "toxicity", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a struct column holding the ``score`` of each text: the chance that it is labelled 1.
 
-    ``labelled`` has doc_id, text and label (1 toxic, 0 clean; others are
+    ``labels`` has the doc_id and label of documents in ``docs`` (1 toxic, 0 clean; others are
     ignored). The model is fitted on about ``per_label`` rows of each label;
     ``fairness`` weighs the penalty on score changes under swapped identity
     terms. Whole texts are scored; null texts count as empty. Without rows of
     both labels every score is 0. A column named ``into`` is replaced.
     """
-    rows = sample_by_label(labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int")), "label", per_label).toArrow()
-    labels = rows["label"].to_numpy()
+    rows = labelled_texts(docs, labels, per_label, text).toArrow()
+    marks = rows["label"].to_numpy()
     hashes, owner = words_present(rows["text"].combine_chunks())
     terms, _ = words_present(pa.array([" ".join(IDENTITY_TERMS)]))
-    vocabulary = np.unique(np.concatenate((telling_words(hashes, labels[owner], int(labels.sum()), int((1 - labels).sum())), terms)))
+    vocabulary = np.unique(np.concatenate((telling_words(hashes, marks[owner], int(marks.sum()), int((1 - marks).sum())), terms)))
     weights = np.zeros(len(vocabulary) + 1)
     weights[-1] = -30
-    if len(set(labels.tolist())) == 2:
-        features = np.zeros((len(labels), len(vocabulary) + 1))
+    if len(set(marks.tolist())) == 2:
+        features = np.zeros((len(marks), len(vocabulary) + 1))
         place = np.searchsorted(vocabulary, hashes).clip(max=len(vocabulary) - 1)
         known = vocabulary[place] == hashes
         features[owner[known], place[known]] = 1
         features[:, -1] = 1
-        weights = fit_logistic(features, labels, swap_penalty(features, np.searchsorted(vocabulary, terms), fairness))
+        weights = fit_logistic(features, marks, swap_penalty(features, np.searchsorted(vocabulary, terms), fairness))
 
     def read(texts: pa.Array) -> dict[str, pa.Array]:
         hashes, owner = words_present(texts)
