@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType
 
-from bodyledger.llm.columns import struct_of
+from bodyledger.llm.columns import stored, struct_of
 
 BUCKETED = struct_of(bucket=IntegerType(), items=BinaryType(), settled=BinaryType())
 BY_DOCUMENT = struct_of(doc_id=LongType(), items=BinaryType())
@@ -132,10 +132,10 @@ def first_documents(items: np.ndarray) -> np.ndarray:
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
-    """Ids of documents whose whole text a smaller id has too; ``docs`` has doc_id and text."""
-    digests = docs.where("doc_id is not null and text is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    """Ids of documents whose whole text a smaller id has too; ``docs`` has _doc and _text."""
+    digests = docs.where("_doc is not null and _text is not null").select(F.col("_doc").alias("doc_id"), F.md5(F.col("_text").cast("binary")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+    return stored(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "copies")
 
 
 def smallest_in_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
@@ -170,11 +170,20 @@ def smallest_in_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> np
 COPY = b"copy"
 
 
-def with_marks(docs: DataFrame, marks: DataFrame, copies: DataFrame, doc_id: str) -> DataFrame:
-    """``docs`` with a binary column ``_marks``: COPY, or the items that ``marks`` has for the document in any of its rows."""
+def identified(docs: DataFrame, doc_id: str, text: str, keep: list[str] | None) -> DataFrame:
+    """The columns to keep with ``_doc`` and ``_text``, the id and text under names of their own."""
+    return docs.select(*(docs[f"`{c}`"] for c in (docs.columns if keep is None else keep) if c not in ("_doc", "_text", text)),
+                       docs[f"`{doc_id}`"].cast("bigint").alias("_doc"), docs[f"`{text}`"].cast("string").alias("_text"))
+
+
+def with_marks(docs: DataFrame, marks: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` with a binary column ``_marks``: COPY, or the items that ``marks`` has for the document in any of its rows.
+
+    Callers join the same documents twice and read all columns each time, so that Spark shuffles their texts only once.
+    """
     listed = marks.groupBy("doc_id").agg(F.array_join(F.transform(F.collect_list("items"), F.hex), ",").cast("binary").alias("_marks"))
-    every = listed.join(copies, "doc_id", "left_anti").union(copies.select("doc_id", F.lit(COPY))).withColumnRenamed("doc_id", "_doc")
-    return docs.join(every, docs[f"`{doc_id}`"].cast("bigint") == F.col("_doc"), "left")
+    every = listed.join(copies, "doc_id", "left_anti").union(copies.select("doc_id", F.lit(COPY))).withColumnRenamed("doc_id", "_marked")
+    return docs.join(every.hint("shuffle_merge"), docs["_doc"] == F.col("_marked"), "left").drop("_marked")
 
 
 def read_marks(value: bytes | None, kind: np.dtype) -> np.ndarray:

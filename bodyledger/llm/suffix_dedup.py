@@ -19,15 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from bodyledger.llm.columns import (
     BYTE_VALUES, annotate, covered, mixed, powers, prefix_hashes, range_hashes, struct_of, text_slices, window_starts,
 )
 from bodyledger.llm.exchange import (
-    COPY, by_bucket, groups, in_buckets, later_copies, read_marks, settle_shared, shared, smallest_in_windows, spread,
-    unpack_all, with_marks,
+    COPY, by_bucket, groups, identified, in_buckets, later_copies, read_marks, settle_shared, shared, smallest_in_windows,
+    spread, with_marks,
 )
 
 #: Bytes of a repeated string, and of an anchor.
@@ -65,7 +64,7 @@ def anchors(docs: DataFrame) -> DataFrame:
             found["at"] = starts[chosen] - bounds[document]
             yield found
 
-    return in_buckets(docs.select("doc_id", "text"), find, settle_shared)
+    return in_buckets(docs.where("_doc is not null").select("_doc", "_text"), find, settle_shared)
 
 
 def shared_anchors(packed: DataFrame) -> DataFrame:
@@ -120,11 +119,13 @@ def settle_contexts(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def contexts(marked: DataFrame) -> DataFrame:
     """The bytes around the shared anchors of each document, packed by bucket of the anchor."""
     def find(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        ids, marks = batch.column(0).to_numpy(), batch.column(2)
-        for row, data, bounds in text_slices(batch.column(1)):
+        ids, marks = batch["_doc"].fill_null(-1).to_numpy(), batch["_marks"].to_pylist()
+        for row, data, bounds in text_slices(batch["_text"]):
             padded = np.concatenate((np.zeros(REACH, np.uint8), data, np.zeros(SPAN, np.uint8)))
             for i in range(len(bounds) - 1):
-                own, length = unpack_all(marks[row + i].values, ANCHOR_PLACE), int(bounds[i + 1] - bounds[i])
+                if marks[row + i] in (None, COPY):
+                    continue
+                own, length = read_marks(marks[row + i], ANCHOR_PLACE), int(bounds[i + 1] - bounds[i])
                 found = np.empty(len(own), CONTEXT)
                 found["key"], found["doc"], found["at"] = own["key"], ids[row + i], own["at"]
                 low, high = np.maximum(REACH - own["at"], 0), np.minimum(REACH, length - SIZE + REACH - own["at"])
@@ -238,7 +239,7 @@ def joined_runs(runs: np.ndarray) -> np.ndarray:
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", into: str = "deduplicated",
                           keep: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
-    """``docs`` with a struct column of the text without byte strings that smaller documents have.
+    """``docs`` with a struct column in place of the text: the text without byte strings that smaller documents have.
 
     A byte is removed if a string of 50 bytes around it also starts in a
     document with a smaller id. Fields: ``n_bytes``, ``n_removed``, ``n_spans``
@@ -247,10 +248,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lose what any of them shares with smaller ids; rows without an id lose
     nothing. A column named ``into`` is replaced.
     """
-    known = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null")
-    copies = later_copies(known)
-    places = shared_anchors(anchors(known)).groupBy("doc_id").agg(F.collect_list("items").alias("marks"))
-    marked = known.join(places.join(copies, "doc_id", "left_anti"), "doc_id").select("doc_id", "text", "marks")
+    texts = identified(docs, doc_id, text, keep)
+    copies = later_copies(texts)
+    marked = with_marks(texts, shared_anchors(anchors(texts)), copies)
     runs = by_bucket(contexts(marked), CONTEXT, lambda asked, settled: joined_runs(repeated_runs(asked, settled)))
 
     def read(texts: pa.Array, marks: pa.Array) -> dict[str, pa.Array]:
@@ -276,5 +276,5 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                     rows[name].append(value)
         return {name: pa.array(values, pa.binary() if name == "kept" else pa.int64()) for name, values in rows.items()}
 
-    joined = with_marks(docs, runs, copies, doc_id)
-    return annotate(joined, read, KEPT, into, [text, "_marks"], docs.columns if keep is None else keep, kind="binary")
+    kept = [c for c in texts.columns if c not in ("_doc", "_text")]
+    return annotate(with_marks(texts, runs, copies), read, KEPT, into, ["_text", "_marks"], kept, kind="binary")
