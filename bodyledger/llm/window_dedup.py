@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from bodyledger.llm.columns import (
@@ -21,8 +20,8 @@ from bodyledger.llm.columns import (
     window_starts, word_hashes,
 )
 from bodyledger.llm.exchange import (
-    COPY, by_bucket, first_documents, in_buckets, later_copies, settle_later, settle_shared, shared, smallest_in_windows,
-    read_marks, unpack, unpack_all, with_marks,
+    COPY, by_bucket, first_documents, identified, in_buckets, later_copies, settle_later, settle_shared, shared, smallest_in_windows,
+    read_marks, unpack, with_marks,
 )
 
 #: A short window with the half-length windows that begin and end with it.
@@ -62,7 +61,7 @@ def anchors(docs: DataFrame, size: int) -> DataFrame:
                 right=np.where(at + half <= high, range_hashes(prefixes, at, np.minimum(at + half, high)), 0),
                 left=np.where(at + short - half >= low, range_hashes(prefixes, np.maximum(at + short - half, low), at + short), 0))
 
-    return in_buckets(docs.select("doc_id", "text"), find, settle_shared)
+    return in_buckets(docs.where("_doc is not null").select("_doc", "_text"), find, settle_shared)
 
 
 def repeated_halves(packed: DataFrame, size: int) -> DataFrame:
@@ -89,17 +88,19 @@ def repeated_halves(packed: DataFrame, size: int) -> DataFrame:
 
 
 def repeated_windows(marked: DataFrame, size: int) -> DataFrame:
-    """Documents with the starts of full windows that a smaller document has too; ``marked`` has doc_id, text and marks."""
+    """Documents with the starts of full windows that a smaller document has too; ``marked`` has their marks."""
     half = size // 2
 
     def find(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        ids = batch.column(0).to_numpy()
-        for row, data, bounds in text_slices(batch.column(1)):
+        ids, marks = batch["_doc"].fill_null(-1).to_numpy(), batch["_marks"].to_pylist()
+        for row, data, bounds in text_slices(batch["_text"]):
             words = find_words(data, bounds)
             prefixes = prefix_hashes(word_hashes(data, words))
             for i in range(len(bounds) - 1):
+                if marks[row + i] in (None, COPY):
+                    continue
                 low, high = words.first[i], words.first[i + 1]
-                halves = unpack_all(batch.column(2)[row + i].values, AT)["at"] + low
+                halves = read_marks(marks[row + i], AT)["at"] + low
                 starts = np.flatnonzero(covered(high - low, np.maximum(halves - (size - half), low) - low, halves + 1 - low)) + low
                 starts = starts[starts + size <= high]
                 if len(starts):
@@ -114,7 +115,7 @@ def repeated_windows(marked: DataFrame, size: int) -> DataFrame:
 
 def remove_repeated_windows(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text: str = "text",
                             into: str = "deduplicated", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with a struct column of the text without passages that smaller documents have.
+    """``docs`` with a struct column in place of the text: the text without passages that smaller documents have.
 
     A word is removed if it lies in a window of ``size`` consecutive words that
     also starts in a document with a smaller id. Fields: ``n_words``,
@@ -122,12 +123,9 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50, doc_id: str = "doc_
     have no words. Rows that share an id count as one document and lose what any
     of them shares with smaller ids; rows without an id lose nothing. A column named ``into`` is replaced.
     """
-    plain = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    copies = later_copies(plain)
-    known = plain.where("doc_id is not null")
-    halves = repeated_halves(anchors(known, size), size).groupBy("doc_id").agg(F.collect_list("items").alias("marks"))
-    marked = known.join(halves.join(copies, "doc_id", "left_anti"), "doc_id").select("doc_id", "text", "marks")
-    joined = with_marks(docs, repeated_windows(marked, size), copies, doc_id)
+    texts = identified(docs, doc_id, text, keep)
+    copies = later_copies(texts)
+    marked = with_marks(texts, repeated_halves(anchors(texts, size), size), copies)
 
     def read(texts: pa.Array, marks: pa.Array) -> dict[str, pa.Array]:
         n_words, n_removed, kept = [], [], []
@@ -146,4 +144,6 @@ def remove_repeated_windows(docs: DataFrame, size: int = 50, doc_id: str = "doc_
                 kept.append(b" ".join([w for w, g in zip(own, gone.tolist(), strict=True) if not g] if n_removed[-1] else own).decode())
         return {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.string())}
 
-    return annotate(joined, read, KEPT, into, [text, "_marks"], docs.columns if keep is None else keep, kind="binary")
+    kept = [c for c in texts.columns if c not in ("_doc", "_text")]
+    found = with_marks(texts, repeated_windows(marked, size), copies)
+    return annotate(found, read, KEPT, into, ["_text", "_marks"], kept, kind="binary")
