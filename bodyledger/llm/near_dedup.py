@@ -28,8 +28,10 @@ from bodyledger.llm.components import components
 REGISTERS, BAND = 128, 4
 #: Logarithm of the base of the register scale.
 LOG_BASE = np.log(1.001)
-#: Candidates with a lower estimate are dropped: over five standard errors below a similarity of 0.75.
-LEAST_ESTIMATE = 0.55
+#: Candidates with a lower estimate are dropped: four standard errors below a similarity of 0.75.
+LEAST_ESTIMATE = 0.6
+#: Members of a bucket that one task compares with each other.
+BLOCK = 2000
 
 SHINGLES = struct_of(n_shingles=LongType(), shingles=BinaryType())
 SKETCH = struct_of(n_shingles=LongType(), set_key=BinaryType(), registers=BinaryType())
@@ -136,6 +138,52 @@ def likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
         "a", "b", "registers_a", "registers_b", "n_a", "n_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def leaders_of(rows: DataFrame) -> DataFrame:
+    """Each bucket of two or more with its ``leader``: the member that shares its buckets with the most documents.
+
+    In a group of edited copies that is the copy closest to the others.
+    """
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(rows.join(sizes, "bucket"), "shared")
+    central = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    return shared.join(central, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
+
+
+def likely_across(apart: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one bucket (bucket, doc_id, root) with different roots whose sketches make them likely links.
+
+    Tasks compare registers as arrays and return likely pairs alone. A large
+    bucket is cut into blocks, and each pair of blocks is compared in a task of its own.
+    """
+    same = apart.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
+    once = same.groupBy("size", "members").agg(F.min("bucket").alias("bucket")).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    rows = apart.join(once.select("bucket", "blocks"), "bucket").join(signatures, "doc_id").withColumn("block", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "root", "n_shingles", "registers")
+
+    def run(table: pa.Table) -> pa.Table:
+        docs, roots, sizes, blocks = (table[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
+        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), "<i2").reshape(-1, REGISTERS)
+        between = table["low"][0] != table["high"][0]
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(len(docs) - 1):
+            rest = np.arange(i + 1, len(docs))
+            fits = (roots[rest] != roots[i]) & (4 * np.minimum(sizes[rest], sizes[i]) >= 3 * np.maximum(sizes[rest], sizes[i]))
+            rest = rest[fits & (blocks[rest] != blocks[i]) if between else fits]
+            rest = rest[(registers[rest] == registers[i]).sum(1) >= (LEAST_ESTIMATE - 0.05) * REGISTERS]
+            left.append(np.full(len(rest), i))
+            right.append(rest)
+        left, right = np.concatenate(left), np.concatenate(right)
+        if len(left):
+            close = np.concatenate([estimated(registers[left[k : k + 5000]], registers[right[k : k + 5000]], sizes[left[k : k + 5000]], sizes[right[k : k + 5000]])
+                                    for k in range(0, len(left), 5000)]) >= LEAST_ESTIMATE
+            left, right = left[close], right[close]
+        return pa.table({"a": np.minimum(docs[left], docs[right]), "b": np.maximum(docs[left], docs[right])})
+
+    return rows.groupBy("bucket", "low", "high").applyInArrow(run, struct_of(a=LongType(), b=LongType())).distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +212,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, doc_id: s
     their links; a row without an id stays alone, with a null component, and is kept.
 
     Equal sets count as one. In each band's bucket all sets are first compared
-    with the smallest id, which joins a large group by as many pairs as it has
-    members; then sets of a bucket that are still in different components are
+    with its most central one, which joins a large group by as many pairs as it
+    has members; then sets of a bucket that are still in different components are
     compared with each other, so no link between candidates is lost.
     """
     found = stored(sketches(docs, size, doc_id, text), "sketches")
@@ -184,23 +232,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, doc_id: s
                 np.repeat(batch.column(0).to_numpy(), registers.shape[1]))], ["bucket", "doc_id"])
 
     rows = own.select("doc_id", "registers").mapInArrow(bands, struct_of(bucket=LongType(), doc_id=LongType()))
-    leaders = rows.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    buckets = stored(rows.join(leaders.select("bucket", "leader"), "bucket"), "buckets")
+    rows = stored(rows, "bands")
+    buckets = stored(rows.join(leaders_of(rows), "bucket"), "buckets")
     members = buckets.select("doc_id").distinct()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sets = stored(shingles(texts.join(members, "doc_id", "left_semi"), size), "shingles")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return stored(confirmed(likely(pairs, own), sets, percent), "pairs")
-
-    links = linked(buckets.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
+    stars = buckets.where("doc_id != leader").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
+    links = stored(confirmed(likely(stars, own), sets, percent), "pairs")
     grouped = buckets.join(components(links), buckets["doc_id"] == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     roots = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
     apart = stored(grouped.join(roots, "bucket"), "apart")
-    rest = apart.select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("root_a")).join(
-        apart.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b")), "bucket").where("root_a < root_b")
-    links = links.union(linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    links = links.union(stored(confirmed(stored(likely_across(apart, own), "likely"), sets, percent), "pairs"))
     links = links.union(twins.where("doc_id != root").select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
     return found.join(components(links), found["doc_id"] == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"),
