@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType
@@ -34,8 +35,26 @@ def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
     return items
 
 
-def unpack_all(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    parts = [unpack(v.as_buffer(), kind) for v in values if v.is_valid]
+def squeezed(items: np.ndarray) -> bytes:
+    """Packed records, compressed. Numbers are laid out by significance first, which brings like bytes together."""
+    fields = (np.ascontiguousarray(items[name]).view(np.uint8).reshape(len(items), -1) for name in items.dtype.names)
+    return zstandard.compress(b"".join((f.T if f.shape[1] <= 8 else f).tobytes() for f in fields), 1)
+
+
+def unsqueezed(data: bytes, kind: np.dtype) -> np.ndarray:
+    raw, at = np.frombuffer(zstandard.decompress(data), np.uint8), 0
+    items = np.empty(len(raw) // kind.itemsize, kind)
+    for name in kind.names:
+        size = kind[name].itemsize
+        field = raw[at : at + size * len(items)]
+        field = field.reshape(size, -1).T if size <= 8 else field
+        items[name] = np.ascontiguousarray(field).reshape(-1).view(kind[name])
+        at += size * len(items)
+    return items
+
+
+def unsqueezed_all(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    parts = [unsqueezed(v.as_buffer(), kind) for v in values if v.is_valid]
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
@@ -53,7 +72,7 @@ def in_buckets(frame: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
     def packed(items: np.ndarray, bucket: np.ndarray) -> list[bytes | None]:
         order = np.argsort(bucket, kind="stable")
         items, first = items[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-        return [pack(items[a:b]) if a < b else None for a, b in zip(first[:-1], first[1:], strict=True)]
+        return [squeezed(items[a:b]) if a < b else None for a, b in zip(first[:-1], first[1:], strict=True)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +89,7 @@ def in_buckets(frame: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
 def by_bucket(packed: DataFrame, kind: np.dtype, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """What ``decide`` makes of the asked and settled items of each bucket, as (doc_id, items): its records without the document."""
     def run(table: pa.Table) -> pa.Table:
-        found = decide(unpack_all(table["items"], kind), unpack_all(table["settled"], kind))
+        found = decide(unsqueezed_all(table["items"], kind), unsqueezed_all(table["settled"], kind))
         found = found[np.argsort(found["doc"], kind="stable")]
         edges = np.flatnonzero(np.diff(found["doc"], prepend=found["doc"][:1] - 1)) if len(found) else np.zeros(0, np.int64)
         rest = found[[n for n in found.dtype.names if n != "doc"]]

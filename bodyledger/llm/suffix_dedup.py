@@ -41,6 +41,8 @@ ANCHOR_PLACE = np.dtype([("key", "u8"), ("at", "i4")])
 CONTEXT = np.dtype([("key", "u8"), ("doc", "i8"), ("at", "i4"), ("low", "u1"), ("high", "u1"), ("bytes", f"V{SPAN}")])
 RUN = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4")])
 RUN_PLACE = np.dtype([("start", "i4"), ("end", "i4")])
+#: Bits of an anchor's hash that are compared; strings around equal ones are compared byte by byte later.
+KEY_BITS = np.uint64((1 << 48) - 1)
 #: Contexts whose suffixes are sorted at a time.
 BLOCK = 20_000
 
@@ -59,7 +61,7 @@ def anchors(docs: DataFrame) -> DataFrame:
             chosen = smallest_in_windows(hashes, first, REACH + 1)
             document = np.searchsorted(first, chosen, "right") - 1
             found = np.empty(len(chosen), ANCHOR)
-            found["key"], found["doc"] = hashes[chosen], ids[row + document]
+            found["key"], found["doc"] = hashes[chosen] & KEY_BITS, ids[row + document]
             found["text"] = range_hashes(prefixes, bounds[:-1], bounds[1:])[document]
             found["at"] = starts[chosen] - bounds[document]
             yield found
