@@ -62,10 +62,10 @@ def base_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     repeated = covered(len(words.starts), starts[twin], starts[twin] + 5)
 
     breaks = np.flatnonzero(data == 10)
-    edges = np.sort(np.concatenate((bounds[:-1], breaks + 1)), kind="stable")
-    document = np.searchsorted(bounds[1:-1], edges, "right") if documents > 1 else np.zeros(len(edges), np.int64)
-    ends = np.minimum(np.append(edges[1:] - 1, len(data)), bounds[1:][document])
-    ends = np.where(np.append(document[1:] != document[:-1], True), bounds[1:][document], ends)
+    edges = np.unique(np.concatenate((bounds[:-1], breaks + 1)))
+    edges = edges[edges < len(data)]
+    document = np.searchsorted(bounds, edges, "right") - 1
+    ends = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, edges)], bounds[document + 1])
     filled = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, edges)
     edges, ends, document = edges[filled], ends[filled], document[filled]
     _, again = _repeated(document, range_hashes(prefix_hashes(BYTE_VALUES[data]), edges, ends))
