@@ -195,11 +195,11 @@ def daily_fact(device: DataFrame, food: DataFrame, weights: DataFrame, pivot: Da
             ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         "d0": F.min(F.when(energy_day, F.col("day"))).over(subject),
         "d1": F.max(F.when(energy_day, F.col("day"))).over(subject),
-        "next_day": F.min(F.when(F.col("side") == 1, F.col("day"))).over(
-            ordered.rowsBetween(1, Window.unboundedFollowing)),
         "energy_day": energy_day,
     })
-    span = rows.filter((F.col("side") == 1) & F.col("day").between(F.col("d0"), F.col("d1")))
+    # Without the weigh-ins the next row is the next observed day: one linear pass, same partitioning.
+    rows = rows.filter(F.col("side") == 1).withColumn("next_day", F.lead("day").over(ordered))
+    span = rows.filter(F.col("day").between(F.col("d0"), F.col("d1")))
     last_day = F.least(F.coalesce(F.date_sub("next_day", 1), F.col("d1")), F.col("d1"))
     days = span.withColumn("cal_day", F.explode(F.sequence(F.col("day"), last_day)))
 

@@ -1,13 +1,13 @@
 """Population yardsticks computed from survey respondents.
 
-Both jobs aggregate per chart band with mergeable quantile sketches, so no
-band's respondents are ever gathered into one task and no subject is paired
-with individual respondents.
+Respondents are reduced to counts per distinct value or to a mergeable quantile
+sketch before a band comes together in one task, and no subject is paired with
+individual respondents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Quantile sketch accuracy: rank error at most n / ACCURACY.
@@ -28,13 +28,24 @@ def _respondents_in_bands(population: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def survey_bodyfat_percentiles(population: DataFrame, chart: DataFrame) -> DataFrame:
-    """Body-fat 20/40/60/80th percentiles per chart band (sex and inclusive age range)."""
-    grouped = _respondents_in_bands(population, chart).groupBy("sex", "age_min", "age_max").agg(
-        F.count(F.lit(1)).alias("n_respondents"),
-        F.percentile_approx("total_body_fat_pct", [0.2, 0.4, 0.6, 0.8], ACCURACY).alias("q"))
-    return grouped.select(
-        "sex", "age_min", "age_max", "n_respondents",
-        *[F.col("q")[i].alias(f"p{p}") for i, p in enumerate([20, 40, 60, 80])])
+    """Body-fat 20/40/60/80th percentiles per chart band (sex and inclusive age range).
+
+    A percentile is the respondents' value at or below which the share of the
+    band comes closest to it; of equally close values the lower one. Respondents
+    are counted per distinct value first, so many equal values are one row.
+    """
+    band = ["sex", "age_min", "age_max"]
+    values = _respondents_in_bands(population, chart).groupBy(*band, "total_body_fat_pct").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*band)
+    counted = values.withColumns({
+        "at_or_below": F.sum("n").over(group.orderBy("total_body_fat_pct")),
+        "total": F.sum("n").over(group),
+    })
+    value = F.col("total_body_fat_pct")
+    return counted.groupBy(*band).agg(
+        F.first("total").alias("n_respondents"),
+        *[F.min_by(value, F.struct(F.abs(F.col("at_or_below") * 100 - F.col("total") * p), value)).alias(f"p{p}")
+          for p in (20, 40, 60, 80)])
 
 
 def subject_population_rank(totals: DataFrame, cuts: DataFrame, population: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bodyledger.plans.models import Bronze
-from bodyledger.plans.storage import SnapshotWriter, read_table
+from bodyledger.plans.storage import SnapshotWriter, latest_snapshot, read_table
 from bodyledger.schemas import HEALTH_RECORDS_TYPED
 from bodyledger.settings import DEFAULT, Settings
 from bodyledger.sources.tables import RawTables
@@ -88,11 +88,12 @@ class StoredBronze:
 
     def __init__(self, spark: SparkSession, bronze_root: str, raw: RawTables):
         self.spark = spark
-        self.root = bronze_root
+        # Resolved once, so that a build never mixes tables of two snapshots.
+        self.snapshot = latest_snapshot(spark, bronze_root)
         self.raw = raw
 
     def _t(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.spark.read.parquet(f"{self.snapshot}/{name}")
 
     @property
     def health_records(self) -> DataFrame:

@@ -30,8 +30,6 @@ class Settings:
     # Working sets per muscle per week for hypertrophy.
     weekly_sets_low: float = 10.0
     weekly_sets_high: float = 20.0
-    # Number of subject buckets of the incrementally refreshed fact table.
-    fact_buckets: int = 16
 
 
 DEFAULT = Settings()

@@ -86,13 +86,13 @@ _START_TAG = r"""^\s*((?:[A-Za-z_:][-A-Za-z0-9_:.]*\s*=\s*(?:"[^"]*"|'[^']*')\s*
 
 
 def _xml_chunks(spark: SparkSession, path: str, export_pattern: str) -> DataFrame:
-    """Text of each export split at every '<Record ' into one chunk per record.
+    """Text of each export split at every '<Record' into one chunk per record.
 
     The line reader splits large files across tasks at chunk boundaries, so one
     big export never has to fit into one task.
     """
     chunks = (
-        spark.read.option("lineSep", "<Record ").option("recursiveFileLookup", "true")
+        spark.read.option("lineSep", "<Record").option("recursiveFileLookup", "true")
         .text(path)
         .select(F.col("value").alias("chunk"), F.col("_metadata.file_path").alias("file_path"))
     )
@@ -102,15 +102,17 @@ def _xml_chunks(spark: SparkSession, path: str, export_pattern: str) -> DataFram
 
 def _parse_chunks(chunks: DataFrame) -> DataFrame:
     # A chunk that begins with markup ('<?xml', '<!DOCTYPE', the root tag) is the
-    # prolog before the first record; every other chunk opened with '<Record '.
-    records = chunks.filter(~F.ltrim(F.col("chunk")).startswith("<"))
+    # prolog before the first record. A record's chunk goes on with white space; anything else
+    # belongs to an element with a longer name.
+    records = chunks.filter(F.col("chunk").rlike(r"^\s+[^<\s]"))
     attrs = F.regexp_extract("chunk", _START_TAG, 1)
     schema = ", ".join(f"`_{a}` string" for a in XML_ATTRIBUTES) + ", `_corrupt` string"
     element = F.concat(F.lit("<Record "), attrs, F.lit("/>"))
     matched = F.length(attrs) > 0
     parsed = F.from_xml(
         element, schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "rowTag": "Record"})
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "rowTag": "Record",
+         "ignoreSurroundingSpaces": "false"})
     return records.select(
         "export_id", "file_path", matched.alias("matched"), parsed.alias("r"))
 

@@ -10,9 +10,9 @@ from bodyledger.settings import DEFAULT, Settings
 TRAINABLE_REGIONS = ["arms", "legs", "trunk"]
 # Trainable regions and the muscles each covers (shoulders count as arms).
 REGION_DESCRIPTIONS = {
-    "arms": "Biceps, triceps, deltoids (shoulders assigned to arms per owner)",
-    "legs": "Quads, hamstrings, glutes, calves, adductors, abductors",
-    "trunk": "Chest, back, abs, traps, lower back",
+    "arms": "Upper limbs with the shoulder joint: elbow flexors and extensors and the delts",
+    "legs": "Everything from hip to ankle: thigh, seat and calf muscles",
+    "trunk": "Torso front and rear: pecs, lats, spinal erectors and the midsection",
 }
 
 
@@ -21,15 +21,15 @@ def guideline_targets(spark: SparkSession, s: Settings = DEFAULT) -> DataFrame:
     # The five guideline ranges: (metric, context, low, high, unit, source).
     rows = [
         ("protein_intake", "muscle_hypertrophy", s.protein_low_g_per_kg, s.protein_high_g_per_kg,
-         "g/kg/day", "ISSN/ACSM protein position stand"),
+         "g/kg/day", "Sports-nutrition consensus statements on protein for strength training"),
         ("protein_intake", "general_active_adult", 1.2, 1.6, "g/kg/day",
-         "ACSM active-adult guidance"),
+         "Sports-medicine advice for physically active adults"),
         ("resistance_sets_per_muscle", "hypertrophy_weekly", s.weekly_sets_low,
          s.weekly_sets_high, "sets/week",
-         "ACSM/ hypertrophy volume guidance"),
-        ("rep_range", "hypertrophy", 6.0, 12.0, "reps", "ACSM resistance-training guidelines"),
+         "Reviews of weekly set volume and muscle growth"),
+        ("rep_range", "hypertrophy", 6.0, 12.0, "reps", "Progression models for resistance training"),
         ("weight_change_rate", "lean_gain_recommended_max", 0.25, 0.5, "lb/week",
-         "Common recomposition guidance (context for plausibility checks)"),
+         "Rule of thumb for slow gains; a yardstick only"),
     ]
     return spark.createDataFrame(
         rows, "metric string, context string, low double, high double, unit string, source string")
