@@ -25,7 +25,7 @@ from bodyledger.llm.columns import annotate, struct_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries of a worker's memory of encoded words and of transitions; a full memory is emptied, results stay the same.
-MEMORY = 400_000
+MEMORY = 600_000
 
 #: Above every rank.
 NEVER = 1 << 32

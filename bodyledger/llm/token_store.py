@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 from tokenizers import Tokenizer
 
 from bodyledger.llm.bpe import WordIds
-from bodyledger.llm.columns import struct_of
+from bodyledger.llm.columns import stored, struct_of
 
 #: Interleaved states of a block, and ids that each of them codes.
 LANES, STEPS = 64, 512
@@ -192,7 +192,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     stripes = spark.read.schema(STRIPES).parquet(path)
     # One row for each stripe of millions of ids, so a single running total is small at any size.
-    starts = stripes.select("part", "stripe", F.coalesce(F.sum("n_tokens").over(
-        Window.orderBy("part", "stripe").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("stripe_start"))
+    # Stored, its size is known, and Spark needn't shuffle the ids to join it.
+    starts = stored(stripes.select("part", "stripe", F.coalesce(F.sum("n_tokens").over(
+        Window.orderBy("part", "stripe").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("stripe_start")), "stripe-starts")
     return stripes.mapInArrow(run, DOCUMENTS).join(starts, ["part", "stripe"]).select(
         "doc_id", (F.col("stripe_start") + F.col("before")).alias("start"), "n_tokens", "ids")
