@@ -127,8 +127,8 @@ def estimate(grams: DataFrame) -> DataFrame:
     """
     counts = [grams]
     for order in range(ORDER - 1, 0, -1):
-        counts.insert(0, counts[0].groupBy("language", F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(
-            F.count("*").alias("n")))
+        counts.insert(0, stored(counts[0].groupBy("language", F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(
+            F.count("*").alias("n")), "grams"))
     lower, parts = None, []
     for order, table in enumerate(counts, 1):
         ones = [F.sum(F.when(F.col("n") == i, 1).otherwise(0)).cast("double") for i in range(1, 5)]
@@ -147,7 +147,8 @@ def estimate(grams: DataFrame) -> DataFrame:
             table = table.withColumn("shorter", F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1)).join(
                 lower, ["language", "shorter"])
             below = F.col("below")
-        table = table.withColumn("p", F.col("own") + F.col("weight") * below)
+        # Each order is stored, as the next one and the result both read it.
+        table = stored(table.select("language", "gram", "context", "n", "weight", (F.col("own") + F.col("weight") * below).alias("p")), "model")
         lower = table.select("language", F.col("gram").alias("shorter"), F.col("p").alias("below"))
         parts.append(table.select(F.lit(order).alias("order"), F.lit(False).alias("is_weight"), _hashed("gram").alias("hash"),
                                   "n", F.log2("p").alias("value")))
