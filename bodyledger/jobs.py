@@ -281,6 +281,25 @@ def daily_fact(spark: SparkSession, root: str, dest: str | None = None) -> DataF
     return stored
 
 
+def files_to_daily_fact(spark: SparkSession, root: str, files: str, dest: str | None = None) -> DataFrame:
+    """The daily fact table from a folder of wearable XML and log CSV files.
+
+    ``root`` holds the tables that no file brings. The snapshot also keeps the
+    typed calorie summaries and, per XML file, the number of damaged records.
+    """
+    from bodyledger.plans.files import ExportFiles
+    from bodyledger.plans.models import Bronze
+    from bodyledger.plans.storage import SnapshotWriter
+
+    raw = ExportFiles(spark, root, files)
+    bronze = Bronze(raw)
+    writer = SnapshotWriter(spark, dest or run_dir(spark, "files_to_daily_fact"))
+    stored = writer.write("daily_fact", quality.enforce_contract(Warehouse(bronze).daily_fact))
+    writer.write_many({"calorie_days": bronze.calorie_days, "record_counts": raw.record_counts})
+    writer.commit()
+    return stored
+
+
 def observed_days(spark: SparkSession, root: str) -> DataFrame:
     """Distinct days any energy or recovery input covers."""
     return _wh(spark, root).observed_days

@@ -101,10 +101,12 @@ def _xml_chunks(spark: SparkSession, path: str, export_pattern: str) -> DataFram
 
 
 def _parse_chunks(chunks: DataFrame) -> DataFrame:
+    # What follows a commented-out record's start tag ends a comment that nothing there began.
+    commented = F.regexp_replace("chunk", _START_TAG, "").rlike(r"(?s)^(?:(?!<!--).)*?-->")
     # A chunk that begins with markup ('<?xml', '<!DOCTYPE', the root tag) is the
     # prolog before the first record. A record's chunk goes on with white space; anything else
     # belongs to an element with a longer name.
-    records = chunks.filter(F.col("chunk").rlike(r"^\s+[^<\s]"))
+    records = chunks.filter(F.col("chunk").rlike(r"^\s+[^<\s]") & ~(F.contains("chunk", F.lit("-->")) & commented))
     attrs = F.regexp_extract("chunk", _START_TAG, 1)
     schema = ", ".join(f"`_{a}` string" for a in XML_ATTRIBUTES) + ", `_corrupt` string"
     element = F.concat(F.lit("<Record "), attrs, F.lit("/>"))
@@ -117,13 +119,35 @@ def _parse_chunks(chunks: DataFrame) -> DataFrame:
         "export_id", "file_path", matched.alias("matched"), parsed.alias("r"))
 
 
+def parse_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the XML exports under ``path`` with the columns of the raw record table.
+
+    The folders name what the records lack: ``subject_id=<n>/export_id=<n>/exported_at=<n>``,
+    the last in microseconds since 1970. ``file_path`` and ``rejected`` say where a
+    record stands and whether it is damaged, in which case its texts are NULL.
+    """
+    parsed = _parse_chunks(_xml_chunks(spark, path, r"export_id=([0-9]+)"))
+    rejected = ~F.col("matched") | F.col("r._corrupt").isNotNull()
+
+    def in_path(name: str):
+        return F.regexp_extract("file_path", name + "=([0-9]+)", 1).try_cast("bigint")
+
+    return parsed.select(
+        in_path("subject_id").alias("subject_id"), "export_id",
+        F.timestamp_micros(in_path("exported_at")).alias("exported_at"),
+        *[F.when(~rejected, F.col(f"r._{a}")).alias(c) for a, c in XML_ATTRIBUTES.items()],
+        "file_path", rejected.alias("rejected"))
+
+
 def health_xml_scan(spark: SparkSession, path: str,
                     export_pattern: str = r"export_id=([0-9]+)") -> DataFrame:
     """Attribute texts of every readable <Record> in the XML exports under ``path``.
 
     Records nested inside others are found too; a damaged record (for example a
-    bare '&') is rejected alone while the rest of its file is kept. The export
-    id comes from the file path. A missing path raises.
+    bare '&') is rejected alone while the rest of its file is kept. A record in a
+    comment of its own is ignored; of several records in one comment only the last is
+    recognised, as tasks see one record's text at a time. The export id comes
+    from the file path. A missing path raises.
     """
     parsed = _parse_chunks(_xml_chunks(spark, path, export_pattern))
     ok = parsed.filter(F.col("matched") & F.col("r._corrupt").isNull())

@@ -21,7 +21,8 @@ EXPORT = """<?xml version="1.0" encoding="UTF-8"?>
   <Record type="HKQuantityTypeIdentifierHeartRate" sourceName="Tom&#8217;s Watch" unit="count/min" startDate="2024-01-03 23:55:00 -0700" endDate="2024-01-03 23:55:00 -0700" value="51"/>
  </Record>
  <Record type="HKQuantityTypeIdentifierStepCount" sourceName="Fish & Chips" unit="count" startDate="2024-01-04 08:00:00 -0700" endDate="2024-01-04 08:10:00 -0700" value="300"/>
- <Record type="HKQuantityTypeIdentifierStepCount" sourceName="Phone" unit="count" startDate="2024-01-04 09:00:00 -0700" endDate="2024-01-04 09:10:00 -0700" value="1 &lt; 2"/>
+ <!-- <Record type="HKQuantityTypeIdentifierStepCount" sourceName="Removed" unit="count" value="1"/> -->
+ <!-- a note --><Record type="HKQuantityTypeIdentifierStepCount" sourceName="Phone" unit="count" startDate="2024-01-04 09:00:00 -0700" endDate="2024-01-04 09:10:00 -0700" value="1 &lt; 2"/>
  <Record type='HKQuantityTypeIdentifierStepCount' sourceName='Ring "R1"' unit='count' startDate='2024-01-04 10:00:00 -0700' endDate='2024-01-04 10:10:00 -0700' value='12'/>
 </HealthData>
 """
