@@ -13,7 +13,7 @@ from bodyledger.functions import measures
 from bodyledger.functions.parsing import (
     coerce_value, local_date_of, parse_iso_instant, parse_mdy_date, parse_naive_time,
     parse_offset_time, utc_date)
-from bodyledger.operators import quality
+from bodyledger.operators import quality, review
 from bodyledger.plans import bronze as bronze_plans
 from bodyledger.plans import warehouse as warehouse_plans
 from bodyledger.plans.models import Warehouse
@@ -387,6 +387,17 @@ def bodyfat_band(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).bodyfat_band
 
 
+def sleep_nights(spark: SparkSession, root: str) -> DataFrame:
+    """Time asleep per night, overlapping devices counted once."""
+    return review.sleep_nights(_wh(spark, root).bronze.latest_export_records)
+
+
+def weekly_checkin(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly weight against energy balance, and recovery against load."""
+    wh = _wh(spark, root)
+    return review.weekly_checkin(wh.daily_fact, wh.bronze.weights)
+
+
 def subject_overview(spark: SparkSession, root: str) -> DataFrame:
     """One overview row per reconciled subject."""
     return _wh(spark, root).subject_overview
@@ -463,9 +474,19 @@ def check_exercises_mapped(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_exercises_mapped(wh.bronze.sets, wh.exercise_dim)
 
 
-def check_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Differences between the daily fact columns and their contract."""
-    return quality.check_contract(spark, _wh(spark, root).daily_fact)
+def check_contract(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Differences between the stored daily fact table's columns and their contract.
+
+    Without a warehouse the table is first built and stored as it comes.
+    """
+    from bodyledger.plans.storage import SnapshotWriter, read_table
+
+    if warehouse_root is None:
+        warehouse_root = run_dir(spark, "contract")
+        writer = SnapshotWriter(spark, warehouse_root)
+        writer.write("daily_fact", _wh(spark, root).daily_fact)
+        writer.commit()
+    return quality.check_contract(spark, read_table(spark, warehouse_root, "daily_fact"))
 
 
 def quality_gate(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
