@@ -200,8 +200,11 @@ def with_marks(docs: DataFrame, marks: DataFrame, copies: DataFrame) -> DataFram
 
     Callers join the same documents twice and read all columns each time, so that Spark shuffles their texts only once.
     """
-    listed = marks.groupBy("doc_id").agg(F.array_join(F.transform(F.collect_list("items"), F.hex), ",").cast("binary").alias("_marks"))
-    every = listed.join(copies, "doc_id", "left_anti").union(copies.select("doc_id", F.lit(COPY))).withColumnRenamed("doc_id", "_marked")
+    # A copy adds a row without items, so one aggregation settles both.
+    rows = marks.select("doc_id", "items").union(copies.select("doc_id", F.lit(None).cast("binary")))
+    listed = F.array_join(F.transform(F.collect_list("items"), F.hex), ",").cast("binary")
+    every = rows.groupBy(F.col("doc_id").alias("_marked")).agg(
+        F.when(F.count("items") < F.count("*"), F.lit(COPY)).otherwise(listed).alias("_marks"))
     return docs.join(every.hint("shuffle_merge"), docs["_doc"] == F.col("_marked"), "left").drop("_marked")
 
 
