@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType
 
-from bodyledger.llm.columns import stored, struct_of
+from bodyledger.llm.columns import mixed, stored, struct_of
 
 BUCKETED = struct_of(bucket=IntegerType(), items=BinaryType(), settled=BinaryType())
+ANSWERS = struct_of(part=IntegerType(), items=BinaryType())
 BY_DOCUMENT = struct_of(doc_id=LongType(), items=BinaryType())
 
 
@@ -86,18 +87,37 @@ def in_buckets(frame: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
     return frame.mapInArrow(run, BUCKETED).where("items is not null or settled is not null")
 
 
-def by_bucket(packed: DataFrame, kind: np.dtype, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """What ``decide`` makes of the asked and settled items of each bucket, as (doc_id, items): its records without the document."""
+def answered(packed: DataFrame, kind: np.dtype, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """What ``decide`` makes of the asked and settled items of each bucket.
+
+    Its records come packed by part of the documents (part, items), so the rows
+    depend on the number of tasks, not on how many documents share something.
+    """
+    parts = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def run(table: pa.Table) -> pa.Table:
         found = decide(unsqueezed_all(table["items"], kind), unsqueezed_all(table["settled"], kind))
+        part = (mixed(found["doc"].astype(np.uint64)) >> np.uint64(32)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        found, first = found[order], np.searchsorted(part[order], np.arange(parts + 1))
+        filled = np.flatnonzero(np.diff(first))
+        return pa.table([pa.array(filled, pa.int32()), pa.array([squeezed(found[first[i] : first[i + 1]]) for i in filled], pa.binary())], ANSWERS.names)
+
+    return packed.groupBy("bucket").applyInArrow(run, ANSWERS)
+
+
+def by_document(answers: DataFrame, kind: np.dtype) -> DataFrame:
+    """One row for each document in the answers: (doc_id, items), its records without the document."""
+    names = [n for n in kind.names if n != "doc"]
+
+    def run(table: pa.Table) -> pa.Table:
+        found = unsqueezed_all(table["items"], kind)
         found = found[np.argsort(found["doc"], kind="stable")]
-        edges = np.flatnonzero(np.diff(found["doc"], prepend=found["doc"][:1] - 1)) if len(found) else np.zeros(0, np.int64)
-        rest = found[[n for n in found.dtype.names if n != "doc"]]
-        stops = np.append(edges[1:], len(found))
-        return pa.table([pa.array(found["doc"][edges], pa.int64()), pa.array(
-            [pack(rest[a:b]) for a, b in zip(edges, stops, strict=True)] if len(edges) else [], pa.binary())], BY_DOCUMENT.names)
+        edges = np.append(np.flatnonzero(np.diff(found["doc"], prepend=~found["doc"][:1])), len(found))
+        return pa.table([pa.array(found["doc"][edges[:-1]], pa.int64()), pa.array(
+            [pack(found[names][a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())], BY_DOCUMENT.names)
 
-    return packed.groupBy("bucket").applyInArrow(run, BY_DOCUMENT)
+    return answers.groupBy("part").applyInArrow(run, BY_DOCUMENT)
 
 
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,19 +216,17 @@ def identified(docs: DataFrame, doc_id: str, text: str, keep: list[str] | None)
 
 
 def with_marks(docs: DataFrame, marks: DataFrame, copies: DataFrame) -> DataFrame:
-    """``docs`` with a binary column ``_marks``: COPY, or the items that ``marks`` has for the document in any of its rows.
+    """``docs`` with a binary column ``_marks``: COPY, or the items that ``marks`` has for the document.
 
     Callers join the same documents twice and read all columns each time, so that Spark shuffles their texts only once.
     """
     # A copy adds a row without items, so one aggregation settles both.
     rows = marks.select("doc_id", "items").union(copies.select("doc_id", F.lit(None).cast("binary")))
-    listed = F.array_join(F.transform(F.collect_list("items"), F.hex), ",").cast("binary")
     every = rows.groupBy(F.col("doc_id").alias("_marked")).agg(
-        F.when(F.count("items") < F.count("*"), F.lit(COPY)).otherwise(listed).alias("_marks"))
+        F.when(F.count("items") < F.count("*"), F.lit(COPY)).otherwise(F.max("items")).alias("_marks"))
     return docs.join(every.hint("shuffle_merge"), docs["_doc"] == F.col("_marked"), "left").drop("_marked")
 
 
 def read_marks(value: bytes | None, kind: np.dtype) -> np.ndarray:
     """The items in a value of the column that ``with_marks`` makes."""
-    parts = [] if value in (None, COPY) else value.decode().split(",")
-    return np.concatenate([np.empty(0, kind), *(unpack(bytes.fromhex(p), kind) for p in parts)])
+    return np.empty(0, kind) if value in (None, COPY) else unpack(value, kind)

@@ -25,7 +25,7 @@ from bodyledger.llm.columns import (
     BYTE_VALUES, annotate, covered, mixed, powers, prefix_hashes, range_hashes, struct_of, text_slices, window_starts,
 )
 from bodyledger.llm.exchange import (
-    COPY, by_bucket, groups, identified, in_buckets, later_copies, read_marks, settle_shared, shared, smallest_in_windows,
+    COPY, answered, by_document, groups, identified, in_buckets, later_copies, read_marks, settle_shared, shared, smallest_in_windows,
     spread, with_marks,
 )
 
@@ -36,6 +36,7 @@ REACH = SIZE - ANCHOR_SIZE
 SPAN = SIZE + REACH
 
 ANCHOR = np.dtype([("key", "u8"), ("doc", "i8"), ("text", "u8"), ("at", "i4")])
+SHARED = np.dtype([("key", "u8"), ("doc", "i8"), ("at", "i4")])
 ANCHOR_PLACE = np.dtype([("key", "u8"), ("at", "i4")])
 #: An anchor with the bytes around it; strings may start from ``low`` to ``high`` of them.
 CONTEXT = np.dtype([("key", "u8"), ("doc", "i8"), ("at", "i4"), ("low", "u1"), ("high", "u1"), ("bytes", f"V{SPAN}")])
@@ -71,7 +72,8 @@ def anchors(docs: DataFrame) -> DataFrame:
 
 def shared_anchors(packed: DataFrame) -> DataFrame:
     """Documents with the anchors that another text has too."""
-    return by_bucket(packed, ANCHOR, lambda asked, settled: np.concatenate((asked[shared(asked)], settled))[["key", "doc", "at"]])
+    found = answered(packed, ANCHOR, lambda asked, settled: np.concatenate((asked[shared(asked)], settled))[list(SHARED.names)])
+    return by_document(found, SHARED)
 
 
 def first_with_context(items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -253,7 +255,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts = identified(docs, doc_id, text, keep)
     copies = later_copies(texts)
     marked = with_marks(texts, shared_anchors(anchors(texts)), copies)
-    runs = by_bucket(contexts(marked), CONTEXT, lambda asked, settled: joined_runs(repeated_runs(asked, settled)))
+    runs = by_document(answered(contexts(marked), CONTEXT, lambda asked, settled: joined_runs(repeated_runs(asked, settled))), RUN)
 
     def read(texts: pa.Array, marks: pa.Array) -> dict[str, pa.Array]:
         rows: dict[str, list] = {name: [] for name in KEPT.names}

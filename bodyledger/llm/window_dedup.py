@@ -20,8 +20,8 @@ from bodyledger.llm.columns import (
     window_starts, word_hashes,
 )
 from bodyledger.llm.exchange import (
-    COPY, by_bucket, first_documents, identified, in_buckets, later_copies, settle_later, settle_shared, shared, smallest_in_windows,
-    read_marks, unpack, with_marks,
+    COPY, answered, by_document, first_documents, identified, in_buckets, later_copies, read_marks, settle_later,
+    settle_shared, shared, smallest_in_windows, unsqueezed_all, with_marks,
 )
 
 #: A short window with the half-length windows that begin and end with it.
@@ -71,20 +71,18 @@ def repeated_halves(packed: DataFrame, size: int) -> DataFrame:
     def short_ones(asked: np.ndarray, settled: np.ndarray) -> np.ndarray:
         return np.concatenate((asked[shared(asked)], settled))
 
-    kind = np.dtype([(n, ANCHOR[n]) for n in ANCHOR.names if n != "doc"])
-
     def find(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for doc, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            items = unpack(data.as_buffer(), kind)
-            for side, shift in (("right", 0), ("left", short - half)):
-                own = items[items[side] != 0]
-                yield _records(HALF, key=own[side], doc=np.full(len(own), doc), text=own["text"], at=own["at"] + shift)
+        items = unsqueezed_all(batch["items"], ANCHOR)
+        for side, shift in (("right", 0), ("left", short - half)):
+            own = items[items[side] != 0]
+            yield _records(HALF, key=own[side], doc=own["doc"], text=own["text"], at=own["at"] + shift)
 
     def half_ones(asked: np.ndarray, settled: np.ndarray) -> np.ndarray:
         kept = np.concatenate((asked[shared(asked)], settled))
         return _records(PLACE, doc=kept["doc"], at=kept["at"])
 
-    return by_bucket(in_buckets(by_bucket(packed, ANCHOR, short_ones), find, settle_shared), HALF, half_ones)
+    halves = in_buckets(answered(packed, ANCHOR, short_ones), find, settle_shared)
+    return by_document(answered(halves, HALF, half_ones), PLACE)
 
 
 def repeated_windows(marked: DataFrame, size: int) -> DataFrame:
@@ -110,7 +108,7 @@ def repeated_windows(marked: DataFrame, size: int) -> DataFrame:
         kept = np.concatenate((asked[asked["doc"] > first_documents(asked)], settled))
         return _records(PLACE, doc=kept["doc"], at=kept["at"])
 
-    return by_bucket(in_buckets(marked, find, settle_later), WINDOW, later)
+    return by_document(answered(in_buckets(marked, find, settle_later), WINDOW, later), PLACE)
 
 
 def remove_repeated_windows(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text: str = "text",
