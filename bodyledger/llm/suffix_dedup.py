@@ -44,6 +44,8 @@ RUN = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4")])
 RUN_PLACE = np.dtype([("start", "i4"), ("end", "i4")])
 #: Bits of an anchor's hash that are compared; strings around equal ones are compared byte by byte later.
 KEY_BITS = np.uint64((1 << 48) - 1)
+#: Neighbouring columns whose suffixes are ruled out together.
+STEP = 4
 #: Contexts whose suffixes are sorted at a time.
 BLOCK = 20_000
 
@@ -154,14 +156,21 @@ def sort_suffixes(text: np.ndarray, table: np.ndarray, row: np.ndarray, column:
     begin = np.searchsorted(group, group)
     end = np.searchsorted(group, group, "right")
 
+    hashes, hash_at = table.ravel(), row * (SPAN + 1) + column
+    flat, byte_at = text.ravel(), row * SPAN + column
+
     def common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Length of the common start of two suffixes, by binary search over equal hashes."""
-        a, b, at = row[left], row[right], column[left]
-        length, shift = np.zeros(len(left), np.int64), table[a, at] - table[b, at]
+        """Length of the common start of two suffixes: all of it at once, or else by binary search over equal hashes."""
+        a, b = hash_at[left], hash_at[right]
+        shift = hashes[a] - hashes[b]
+        found = np.where(hashes[a + SIZE] - hashes[b + SIZE] == shift, SIZE, 0)
+        differ = np.flatnonzero(found == 0)
+        a, b, shift, length = a[differ], b[differ], shift[differ], np.zeros(len(differ), np.int64)
         for step in (32, 16, 8, 4, 2, 1):
-            longer = np.minimum(length + step, SIZE)
-            length = np.where(table[a, at + longer] - table[b, at + longer] == shift, longer, length)
-        return length
+            longer = np.minimum(length + step, SIZE - 1)
+            length = np.where(hashes[a + longer] - hashes[b + longer] == shift, longer, length)
+        found[differ] = length
+        return found
 
     width = 1
     while n and width < int((end - begin).max()):
@@ -174,9 +183,9 @@ def sort_suffixes(text: np.ndarray, table: np.ndarray, row: np.ndarray, column:
             middle = (low[active] + high[active]) // 2
             mine, other = order[active], order[middle]
             same = common(mine, other)
-            at = np.minimum(column[mine] + same, SPAN - 1)
-            mine_byte, other_byte = text[row[mine], at].astype(np.int16), text[row[other], at].astype(np.int16)
-            after = np.where(same < SIZE, other_byte < mine_byte, (run[active] & 1) == 1)
+            after = (run[active] & 1) == 1
+            differ = np.flatnonzero(same < SIZE)
+            after[differ] = flat[byte_at[other[differ]] + same[differ]] < flat[byte_at[mine[differ]] + same[differ]]
             low[active] = np.where(after, middle + 1, low[active])
             high[active] = np.where(after, high[active], middle)
             active = active[low[active] < high[active]]
@@ -211,15 +220,32 @@ def repeated_runs(asked: np.ndarray, settled: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def with_repeated_middle(items: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which suffixes (context, column) may equal another one of the same anchor and column.
+
+    Suffixes of STEP neighbouring columns have nearly all their bytes in common.
+    If no other context has those, none of these suffixes has an equal.
+    """
+    possible = np.zeros((len(items), REACH + 1), bool)
+    keys = mixed(items["key"])
+    for first in range(0, REACH + 1, STEP):
+        last = min(first + STEP - 1, REACH)
+        middle = keys + table[:, first + SIZE] - table[:, last]
+        order, starts = groups(middle)
+        sizes = np.diff(np.append(starts, len(order)))
+        possible[order[np.repeat(sizes > 1, sizes)], first : last + 1] = True
+    columns = np.arange(REACH + 1)[None, :]
+    return possible & (columns >= items["low"][:, None]) & (columns <= items["high"][:, None])
+
+
 def _runs_of_block(items: np.ndarray) -> np.ndarray:
-    counts = items["high"].astype(np.int64) - items["low"] + 1
-    row = np.repeat(np.arange(len(items)), counts)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + items["low"][row]
+    table = prefix_table(items)
     number = np.cumsum(np.diff(items["key"], prepend=items["key"][:1]) != 0)
+    row, column = np.nonzero(with_repeated_middle(items, table))
     group = number[row] * (REACH + 1) + column
     by_group = np.argsort(group, kind="stable")
     row, column, group = row[by_group], column[by_group], group[by_group]
-    order, equal = sort_suffixes(letters(items), prefix_table(items), row, column, group)
+    order, equal = sort_suffixes(letters(items), table, row, column, group)
     starts = np.flatnonzero(~equal)
     docs = items["doc"][row[order]]
     hit = order[docs > spread(np.minimum.reduceat(docs, starts), starts, len(docs))]
