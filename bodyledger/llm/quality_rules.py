@@ -1,10 +1,10 @@
 """Quality rules: repetition and length checks, then an n-gram language model.
 
-A modified Kneser-Ney model over the bytes of all texts, one for each value of
+A modified Kneser-Ney model over the bytes of all distinct texts, one for each value of
 the language column, is counted and estimated by Spark. It is stored as arrays
 sorted by n-gram hash that each worker searches. A document is rejected if the
 base rules fail or if its perplexity lies outside the band of its language,
-which is set from the perplexities of all documents of that language.
+which is set from the perplexities of all distinct texts of that language.
 """
 
 from __future__ import annotations
@@ -32,12 +32,14 @@ ORDER = 5
 HASHES = 4_194_301
 #: Words of typical text that are added to a document's own, so that short texts are judged mildly.
 PRIOR_WORDS = 30
+#: The least distance from the middle of a band to its ends, as a share of the middle.
+LEAST_REACH = 0.1
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
 RULES = struct_of(n_words=LongType(), word_chars=LongType(), n_symbols=LongType(), n_dup_lines=LongType(),
-                  n_repeat_words=LongType(), base_failed=BooleanType(), n_terms=LongType(), bits=DoubleType())
+                  n_repeat_words=LongType(), base_failed=BooleanType(), n_terms=LongType(), bits=DoubleType(), digest=LongType())
 
 
 def _repeated(document: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +112,13 @@ def count_grams(docs: DataFrame, text: str, language: str) -> DataFrame:
         "language", "gram").agg(F.sum("n").alias("n"))
 
 
+def distinct_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """Each text of each language once (language, digest, text), so that a text with many copies doesn't shape the model. Null counts as empty."""
+    body, group = (F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in (text, language))
+    return docs.select(group.alias("language"), F.md5(body.cast("binary")).alias("digest"), body.alias("text")).groupBy(
+        "language", "digest").agg(F.first("text").alias("text"))
+
+
 def language_code(language: str | None) -> int:
     return zlib.crc32((language or "").encode())
 
@@ -212,20 +221,35 @@ def _model(key: str, arrays: Broadcast) -> Model:
     return _MODELS[key]
 
 
+def language_bands(facts: DataFrame, spread: float) -> DataFrame:
+    """The band of each language from its distinct texts (_group, bits, n_terms): (_group, _typical, _lower, _upper)."""
+    typical = facts.groupBy("_group").agg((F.sum("bits") / F.sum("n_terms")).alias("_typical"))
+    rates = facts.join(typical, "_group").select(
+        "_group", "_typical", ((F.col("bits") + PRIOR_WORDS * F.col("_typical")) / (F.col("n_terms") + PRIOR_WORDS)).alias("rate"))
+    middles = rates.groupBy("_group").agg(F.percentile_approx("rate", 0.5, 10_000).alias("middle"))
+    away = F.percentile_approx(F.abs(F.col("rate") - F.col("middle")), 0.5, 10_000)
+    reach = F.greatest((1 + 2 * spread) * F.col("away"), LEAST_REACH * F.col("middle"))
+    return rates.join(middles, "_group").groupBy("_group", "_typical", "middle").agg(away.alias("away")).select(
+        "_group", "_typical", (F.col("middle") - reach).alias("_lower"), (F.col("middle") + reach).alias("_upper"))
+
+
 def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spread: float = 4.0,
                 into: str = "rules", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a struct column of the rules' counts and verdict.
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words stand in
     5-word windows that the text has twice or more. ``bits_per_word``: log2 of
-    the perplexity of a word (a run of letters and digits, with what follows it), ``lower`` and ``upper``: the band of its language, which
-    reaches ``spread`` quartile distances beyond the quartiles of all its
-    documents that pass the base rules. ``kept``: neither rule fails. Null and empty texts fail.
+    the perplexity of a word (a run of letters and digits, with what follows it), ``lower`` and ``upper``: the band of its language.
+    Its middle is the median of the language's texts that pass the base rules,
+    each text counted once however many copies it has. Half of them lie within
+    some distance of it; the band reaches that distance and ``spread`` times
+    twice as far again, so up to half of the texts can be unusual without
+    widening it much. ``kept``: neither rule fails. Null and empty texts fail.
     Null languages form a group of their own. With ``keep`` (a few columns,
     not the texts) the documents are scored once; else once more for the result.
     """
     spark = docs.sparkSession
-    rows = estimate(stored(count_grams(docs, text, language), "grams")).toArrow()  # at most HASHES rows for each order
+    rows = estimate(stored(count_grams(distinct_texts(docs, text, language), "text", "language"), "grams")).toArrow()  # at most HASHES rows for each order
     model, key = spark.sparkContext.broadcast(rows), uuid4().hex
 
     def read(texts: pa.Array, languages: pa.Array) -> dict[str, pa.Array]:
@@ -238,7 +262,8 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
             bits = np.zeros(len(data))
             for code in np.unique(own):
                 bits[own == code] = scorer.bits(grams[own == code], int(code))
-            parts.append(found | {"n_terms": np.diff(find_words(data, bounds, BREAKS).first), "bits": per_document(bits, bounds)})
+            digest = range_hashes(prefix_hashes(BYTE_VALUES[data]), bounds[:-1], bounds[1:]).view(np.int64)
+            parts.append(found | {"n_terms": np.diff(find_words(data, bounds, BREAKS).first), "bits": per_document(bits, bounds), "digest": digest})
         joined = {k: np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64) for k in RULES.names if k != "base_failed"}
         failed = (joined["n_words"] < 10) | (100 * joined["n_repeat_words"] > 20 * joined["n_words"])
         return {k: pa.array(v.astype(np.float64 if k == "bits" else np.int64)) for k, v in joined.items()} | {"base_failed": pa.array(failed)}
@@ -248,18 +273,11 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
     if keep is not None:
         scored = stored(scored, "rules")
     group, own = F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), F.col(into)
-    facts = scored.where(~own["base_failed"]).select(group.alias("_group"), own["bits"].alias("bits"), own["n_terms"].alias("n_terms"))
-    if keep is None:
-        facts = stored(facts, "perplexities")
-    middle = facts.groupBy("_group").agg((F.sum("bits") / F.sum("n_terms")).alias("_typical"))
-    rate = (F.col("bits") + PRIOR_WORDS * F.col("_typical")) / (F.col("n_terms") + PRIOR_WORDS)
-    quartiles = F.percentile_approx(rate, [0.25, 0.75], 10_000)
-    bands = stored(facts.join(middle, "_group").groupBy("_group").agg(
-        F.first("_typical").alias("_typical"), quartiles.alias("_q")).select(
-        "_group", "_typical", (F.col("_q")[0] - spread * (F.col("_q")[1] - F.col("_q")[0])).alias("_lower"),
-        (F.col("_q")[1] + spread * (F.col("_q")[1] - F.col("_q")[0])).alias("_upper")), "bands")
+    facts = stored(scored.where(~own["base_failed"]).groupBy(group.alias("_group"), own["digest"].alias("digest")).agg(
+        F.first(own["bits"]).alias("bits"), F.first(own["n_terms"]).alias("n_terms")), "perplexities")
+    bands = stored(language_bands(facts, spread), "bands")
     shrunk = (own["bits"] + PRIOR_WORDS * F.col("_typical")) / (own["n_terms"] + PRIOR_WORDS)
-    judged = own.withField("bits_per_word", shrunk).withField("lower", F.col("_lower")).withField("upper", F.col("_upper")).withField(
+    judged = own.dropFields("digest").withField("bits_per_word", shrunk).withField("lower", F.col("_lower")).withField("upper", F.col("_upper")).withField(
         "kept", ~own["base_failed"] & F.coalesce(shrunk.between(F.col("_lower"), F.col("_upper")), F.lit(False)))
     kept = [c for c in (docs.columns if keep is None else keep) if c != into]
     return scored.withColumn("_group", group).join(bands, "_group", "left").select(*(F.col(f"`{c}`") for c in kept), judged.alias(into))

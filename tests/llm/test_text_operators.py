@@ -107,6 +107,26 @@ def test_rules_count_words_lines_and_repeats(docs, texts):
         assert not (judged[i].base_failed and judged[i].kept)
 
 
+def test_copies_of_one_text_leave_the_band_to_the_others(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choice("abdegilnorst") for _ in range(pick.randint(2, 8))) for _ in range(200)]
+    texts = [" ".join(pick.choice(words) for _ in range(60)) for _ in range(40)]
+    # Made-up junk: near copies of one string of random signs.
+    signs = ["".join(chr(pick.randint(33, 126)) for _ in range(7)) for _ in range(60)]
+    junk = [" ".join(signs[:k] + ["".join(chr(pick.randint(33, 126)) for _ in range(7))] + signs[k + 1 :]) for k in range(3)]
+    rows = [(i, t, "en") for i, t in enumerate(texts + [texts[0]] * 160)] + [(1000 + i, t, "en") for i, t in enumerate(junk)]
+    judged = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert {r.doc_id for r in judged if r.rules.kept} == set(range(200))
+
+
+def test_bands_ignore_a_third_of_unusual_texts(spark):
+    rows = [("en", 1000.0 + i % 20, 100) for i in range(60)] + [("en", 3000.0 + i % 3, 100) for i in range(30)]
+    band = quality_rules.language_bands(spark.createDataFrame(rows, "_group string, bits double, n_terms bigint"), 4.0).first()
+    prior = quality_rules.PRIOR_WORDS
+    usual, junk = ((bits + prior * band["_typical"]) / (100 + prior) for bits in (1000, 3000))
+    assert band["_lower"] < usual < band["_upper"] < junk
+
+
 def test_model_probabilities_add_up_to_one(spark):
     text = "the cat sat on the mat and the dog sat on the log " * 5
     grams = quality_rules.count_grams(spark.createDataFrame([(text, "en")], "text string, lang string"), "text", "lang")
