@@ -1,35 +1,38 @@
 """Quality rules: repetition and length checks, then an n-gram language model.
 
 A modified Kneser-Ney model over the bytes of all distinct texts, one for each value of
-the language column, is counted and estimated by Spark. It is stored as arrays
-sorted by n-gram hash that each worker searches. A document is rejected if the
+the language column, is counted and estimated by Spark. It holds every n-gram
+under its full code, so it grows with the texts and no worker has all of it:
+chunks of texts ask for the values of their distinct n-grams, which are spread
+over buckets with the model's. A document is rejected if the
 base rules fail or if its perplexity lies outside the band of its language,
 which is set from the perplexities of all distinct texts of that language.
 """
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType
 
 from bodyledger.llm.columns import (
-    BREAKS, BYTE_VALUES, WHITE, annotate, covered, find_words, mixed, per_document, prefix_hashes, range_hashes,
-    stored, struct_of, text_slices, window_starts, word_hashes,
+    BREAKS, BYTE_VALUES, WHITE, covered, find_words, mixed, per_document, prefix_hashes, range_hashes, stored,
+    struct_of, text_slices, window_starts, word_hashes,
 )
+from bodyledger.llm.exchange import squeezed, unsqueezed
 
 #: Bytes of an n-gram of the highest order.
 ORDER = 5
-#: N-grams are stored under their code modulo this prime, which bounds every array of the model.
-HASHES = 4_194_301
+#: Bytes of text in a chunk, unless a single text is longer.
+CHUNK_BYTES = 4 << 20
+#: N-grams are dealt to buckets by their code modulo this prime.
+DEAL = 1_000_003
 #: Words of typical text that are added to a document's own, so that short texts are judged mildly.
 PRIOR_WORDS = 30
 #: The least distance from the middle of a band to its ends, as a share of the middle.
@@ -39,7 +42,12 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
 RULES = struct_of(n_words=LongType(), word_chars=LongType(), n_symbols=LongType(), n_dup_lines=LongType(),
-                  n_repeat_words=LongType(), base_failed=BooleanType(), n_terms=LongType(), bits=DoubleType(), digest=LongType())
+                  n_repeat_words=LongType(), base_failed=BooleanType(), n_terms=LongType(), bits=DoubleType())
+
+GRAM = np.dtype([("language", "i8"), ("gram", "i8")])
+CHUNK = struct_of(chunk=StringType(), rows=BinaryType())
+ASKED = struct_of(bucket=IntegerType(), chunk=StringType(), grams=BinaryType())
+FOUND = struct_of(chunk=StringType(), bucket=IntegerType(), bits=BinaryType())
 
 
 def _repeated(document: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,35 +100,70 @@ def gram_codes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return codes[at]
 
 
-def count_grams(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """How often each n-gram of the highest order stands in the texts of each language, over all documents."""
-    schema = struct_of(language=LongType(), gram=LongType(), n=LongType())
+def distinct_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """Each text of each language once, in compressed chunks, so that a text with many copies doesn't shape the model.
 
+    The chunks hold (language, digest, text) as ``_keys`` gives them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-            for value in batch.column(1).unique():
-                rows = batch.column(0).filter(pa.compute.equal(batch.column(1), value) if value.is_valid else batch.column(1).is_null())
-                for _, data, bounds in text_slices(rows):
-                    found.setdefault(language_code(value.as_py()), []).append(np.unique(gram_codes(data, bounds), return_counts=True))
-            for code, parts in found.items():
-                grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-                sums = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), code)), pa.array(grams), pa.array(sums)], schema.names)
-
-    return docs.select(F.col(text).cast("string"), F.col(language).cast("string")).mapInArrow(run, schema).groupBy(
-        "language", "gram").agg(F.sum("n").alias("n"))
+            for row, _, bounds in text_slices(batch["text"], CHUNK_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(batch.slice(row, len(bounds) - 1))
+                yield pa.RecordBatch.from_arrays([pa.array([uuid4().hex]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], CHUNK.names)
+
+    group, digest, body = _keys(text, language)
+    once = docs.select(group.alias("language"), digest.alias("digest"), body.alias("text")).groupBy(
+        "language", "digest").agg(F.first("text").alias("text"))
+    return stored(once.mapInArrow(run, CHUNK), "texts")
 
 
-def distinct_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """Each text of each language once (language, digest, text), so that a text with many copies doesn't shape the model. Null counts as empty."""
+def _keys(text: str, language: str) -> tuple[Column, Column, Column]:
+    """Language, digest and text of a row; nulls count as empty."""
     body, group = (F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in (text, language))
-    return docs.select(group.alias("language"), F.md5(body.cast("binary")).alias("digest"), body.alias("text")).groupBy(
-        "language", "digest").agg(F.first("text").alias("text"))
+    return group, F.md5(body.cast("binary")), body
+
+
+class Chunk:
+    """The texts of a chunk with their distinct n-grams, and for each byte which of these ends there."""
+
+    def __init__(self, rows: pa.Scalar) -> None:
+        self.rows = pa.ipc.open_stream(rows.as_buffer()).read_all().combine_chunks()
+        languages = self.rows["language"].combine_chunks().dictionary_encode()
+        codes = np.array([language_code(x) for x in languages.dictionary.to_pylist()], np.int64)
+        own = languages.indices.to_numpy().astype(np.int64)
+        self.texts = self.rows["text"].combine_chunks()
+        keys = [gram_codes(data, bounds) | np.repeat(own[row : row + len(bounds) - 1], np.diff(bounds)) << 8 * ORDER
+                for row, data, bounds in text_slices(self.texts)]
+        found, self.place, self.counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        self.grams = np.empty(len(found), GRAM)
+        self.grams["language"], self.grams["gram"] = codes[found >> 8 * ORDER], found & ((1 << 8 * ORDER) - 1)
+
+    def dealt(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """An order of the n-grams by bucket, and where each bucket starts and ends in it."""
+        bucket = self.grams["gram"] % DEAL % buckets
+        order = np.argsort(bucket, kind="stable")
+        return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """How often each n-gram of the highest order stands in the texts of each language, over all chunks."""
+    schema = struct_of(language=LongType(), gram=LongType(), n=LongType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch["rows"]:
+                chunk = Chunk(rows)
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in (
+                    chunk.grams["language"], chunk.grams["gram"], chunk.counts.astype(np.int64))], schema.names)
 
+    return texts.select("rows").mapInArrow(run, schema).groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
-def language_code(language: str | None) -> int:
-    return zlib.crc32((language or "").encode())
+
+def language_code(language: str) -> int:
+    """A 64-bit number that stands for a language."""
+    return int.from_bytes(hashlib.blake2b(language.encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def _discount(n: Column, d: Column) -> Column:
@@ -128,11 +171,10 @@ def _discount(n: Column, d: Column) -> Column:
 
 
 def estimate(grams: DataFrame) -> DataFrame:
-    """Log2 probabilities and back-off weights of a modified Kneser-Ney model, as (order, is_weight, hash, value).
+    """Log2 probabilities and back-off weights of a modified Kneser-Ney model, as (order, is_weight, language, gram, value).
 
     ``grams`` has the counts of the highest order. A lower order counts in how
-    many different contexts an n-gram stands. Rows that share a hash keep the
-    value of the more frequent n-gram.
+    many different contexts an n-gram stands. Weights stand under their context.
     """
     counts = [grams]
     for order in range(ORDER - 1, 0, -1):
@@ -159,66 +201,72 @@ def estimate(grams: DataFrame) -> DataFrame:
         # Each order is stored, as the next one and the result both read it.
         table = stored(table.select("language", "gram", "context", "n", "weight", (F.col("own") + F.col("weight") * below).alias("p")), "model")
         lower = table.select("language", F.col("gram").alias("shorter"), F.col("p").alias("below"))
-        parts.append(table.select(F.lit(order).alias("order"), F.lit(False).alias("is_weight"), _hashed("gram").alias("hash"),
-                                  "n", F.log2("p").alias("value")))
-        parts.append(table.groupBy("language", "context").agg(F.sum("n").alias("n"), F.first("weight").alias("weight")).select(
-            F.lit(order), F.lit(True), _hashed("context"), "n", F.log2("weight")))
+        parts.append(table.select(F.lit(order).alias("order"), F.lit(False).alias("is_weight"), "language", "gram", F.log2("p").alias("value")))
+        parts.append(table.groupBy("language", "context").agg(F.first("weight").alias("weight")).select(
+            F.lit(order), F.lit(True), "language", "context", F.log2("weight")))
     every = parts[0]
     for part in parts[1:]:
         every = every.union(part)
-    return every.groupBy("order", "is_weight", "hash").agg(F.max_by("value", F.struct("n", "value")).cast("float").alias("value"))
-
-
-def _hashed(code: str) -> Column:
-    return ((F.col(code) + F.col("language") * 256) % HASHES).cast("int")
+    return every
 
 
-class Model:
-    """Arrays of n-gram hashes in ascending order with their values, for each order."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        rows = rows.sort_by("hash")
-        self.arrays = {}
-        for order in range(1, ORDER + 1):
-            for weight in (False, True):
-                own = rows.filter((pa.compute.field("order") == order) & (pa.compute.field("is_weight") == weight))
-                self.arrays[order, weight] = own["hash"].to_numpy(), own["value"].to_numpy()
-
-    def find(self, order: int, weight: bool, codes: np.ndarray) -> np.ndarray:
-        """Values of hashed codes; NaN where there is none."""
-        keys, values = self.arrays[order, weight]
-        if not len(keys):
-            return np.full(len(codes), np.nan, np.float32)
-        hashes = codes % HASHES
-        at = np.minimum(np.searchsorted(keys, hashes.astype(np.int32)), len(keys) - 1)
-        return np.where(keys[at] == hashes, values[at], np.float32(np.nan))
-
-    def bits(self, grams: np.ndarray, language: int) -> np.ndarray:
-        """Minus the log2 probability of each n-gram's last byte, backing off to shorter n-grams where one is unknown."""
-        total, open_at = np.zeros(len(grams)), np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            codes = (grams[open_at] & ((1 << 8 * order) - 1)) + language * 256
-            value = self.find(order, False, codes)
-            known = ~np.isnan(value)
-            total[open_at[known]] -= value[known]
-            open_at = open_at[~known]
-            if not len(open_at):
-                return total
-            contexts = ((grams[open_at] & ((1 << 8 * order) - 1)) >> 8) + language * 256
-            total[open_at] -= np.nan_to_num(self.find(order, True, contexts))
-        total[open_at] += 8
-        return total
-
-
-_MODELS: dict[str, Model] = {}
+def gram_bits(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """For each chunk and bucket, minus the log2 probability of the last byte of each of its distinct n-grams.
 
+    ``model`` has (language, gram, value). It was counted over the same texts, so it has all of their n-grams.
+    """
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _model(key: str, arrays: Broadcast) -> Model:
-    """This worker's copy of a broadcast model."""
-    if key not in _MODELS:
-        _MODELS.clear()
-        _MODELS[key] = Model(arrays.value)
-    return _MODELS[key]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, rows in zip(batch["chunk"], batch["rows"], strict=True):
+                chunk = Chunk(rows)
+                order, first = chunk.dealt(buckets)
+                filled = np.flatnonzero(np.diff(first))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(filled, pa.int32()), pa.array([name.as_py()] * len(filled), pa.string()),
+                    pa.array([squeezed(chunk.grams[order[first[i] : first[i + 1]]]) for i in filled], pa.binary())], ASKED.names)
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        languages, own = np.unique(known["language"].to_numpy(), return_inverse=True)
+        keys = own << 8 * ORDER | known["gram"].to_numpy()
+        order = np.argsort(keys)
+        keys, values = keys[order], known["value"].to_numpy()[order]
+        found = []
+        for grams in asked["grams"]:
+            items = unsqueezed(grams.as_buffer(), GRAM)
+            at = np.searchsorted(keys, np.searchsorted(languages, items["language"]) << 8 * ORDER | items["gram"])
+            found.append((-values[at]).astype(np.float32).tobytes())
+        return pa.table([asked["chunk"], asked["bucket"], pa.array(found, pa.binary())], FOUND.names)
+
+    known = model.select((F.col("gram") % DEAL % buckets).cast("int").alias("bucket"), "language", "gram", "value")
+    return texts.mapInArrow(ask, ASKED).groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(look_up, FOUND)
+
+
+def score_texts(texts: DataFrame, bits: DataFrame) -> DataFrame:
+    """The rules' counts for each distinct text: (_group, _digest, and the fields of RULES)."""
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = struct_of(_group=StringType(), _digest=StringType(), **{f.name: f.dataType for f in RULES})
+
+    def run(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(packed["rows"][0])
+        order, _ = chunk.dealt(buckets)
+        values = np.empty(len(order))
+        if len(order):
+            values[order] = np.frombuffer(b"".join(answers.sort_by("bucket")["bits"].to_pylist()), np.float32)
+        parts, at = [], 0
+        for _, data, bounds in text_slices(chunk.texts):
+            own = values[chunk.place[at : at + len(data)]]
+            at += len(data)
+            parts.append(base_counts(data, bounds) | {
+                "n_terms": np.diff(find_words(data, bounds, BREAKS).first), "bits": per_document(own, bounds)})
+        joined = {k: np.concatenate([p[k] for p in parts]) for k in RULES.names if k != "base_failed"}
+        joined["base_failed"] = (joined["n_words"] < 10) | (100 * joined["n_repeat_words"] > 20 * joined["n_words"])
+        kinds = {"base_failed": bool, "bits": np.float64}
+        return pa.table([chunk.rows["language"], chunk.rows["digest"], *(
+            pa.array(joined[k].astype(kinds.get(k, np.int64))) for k in RULES.names)], schema.names)
+
+    return texts.groupBy("chunk").cogroup(bits.groupBy("chunk")).applyInArrow(run, schema)
 
 
 def language_bands(facts: DataFrame, spread: float) -> DataFrame:
@@ -245,39 +293,17 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
     some distance of it; the band reaches that distance and ``spread`` times
     twice as far again, so up to half of the texts can be unusual without
     widening it much. ``kept``: neither rule fails. Null and empty texts fail.
-    Null languages form a group of their own. With ``keep`` (a few columns,
-    not the texts) the documents are scored once; else once more for the result.
+    Null languages count as empty. ``keep`` names the columns to carry along (all by default).
     """
-    spark = docs.sparkSession
-    rows = estimate(stored(count_grams(distinct_texts(docs, text, language), "text", "language"), "grams")).toArrow()  # at most HASHES rows for each order
-    model, key = spark.sparkContext.broadcast(rows), uuid4().hex
-
-    def read(texts: pa.Array, languages: pa.Array) -> dict[str, pa.Array]:
-        scorer, codes = _model(key, model), np.array([language_code(x) for x in languages.to_pylist()], np.int64)
-        parts = []
-        for row, data, bounds in text_slices(texts):
-            found = base_counts(data, bounds)
-            own = np.repeat(codes[row : row + len(bounds) - 1], np.diff(bounds))
-            grams = gram_codes(data, bounds)
-            bits = np.zeros(len(data))
-            for code in np.unique(own):
-                bits[own == code] = scorer.bits(grams[own == code], int(code))
-            digest = range_hashes(prefix_hashes(BYTE_VALUES[data]), bounds[:-1], bounds[1:]).view(np.int64)
-            parts.append(found | {"n_terms": np.diff(find_words(data, bounds, BREAKS).first), "bits": per_document(bits, bounds), "digest": digest})
-        joined = {k: np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64) for k in RULES.names if k != "base_failed"}
-        failed = (joined["n_words"] < 10) | (100 * joined["n_repeat_words"] > 20 * joined["n_words"])
-        return {k: pa.array(v.astype(np.float64 if k == "bits" else np.int64)) for k, v in joined.items()} | {"base_failed": pa.array(failed)}
-
-    wanted = None if keep is None else list(dict.fromkeys([*keep, language]))
-    scored = annotate(docs, read, RULES, into, [text, language], wanted)
-    if keep is not None:
-        scored = stored(scored, "rules")
-    group, own = F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), F.col(into)
-    facts = stored(scored.where(~own["base_failed"]).groupBy(group.alias("_group"), own["digest"].alias("digest")).agg(
-        F.first(own["bits"]).alias("bits"), F.first(own["n_terms"]).alias("n_terms")), "perplexities")
-    bands = stored(language_bands(facts, spread), "bands")
-    shrunk = (own["bits"] + PRIOR_WORDS * F.col("_typical")) / (own["n_terms"] + PRIOR_WORDS)
-    judged = own.dropFields("digest").withField("bits_per_word", shrunk).withField("lower", F.col("_lower")).withField("upper", F.col("_upper")).withField(
-        "kept", ~own["base_failed"] & F.coalesce(shrunk.between(F.col("_lower"), F.col("_upper")), F.lit(False)))
-    kept = [c for c in (docs.columns if keep is None else keep) if c != into]
-    return scored.withColumn("_group", group).join(bands, "_group", "left").select(*(F.col(f"`{c}`") for c in kept), judged.alias(into))
+    texts = distinct_texts(docs, text, language)
+    model = estimate(stored(count_grams(texts), "grams")).where((F.col("order") == ORDER) & ~F.col("is_weight"))
+    scored = stored(score_texts(texts, gram_bits(texts, model)), "rules")
+    bands = stored(language_bands(scored.where("not base_failed"), spread), "bands")
+    shrunk = (F.col("bits") + PRIOR_WORDS * F.col("_typical")) / (F.col("n_terms") + PRIOR_WORDS)
+    kept = ~F.col("base_failed") & F.coalesce(shrunk.between(F.col("_lower"), F.col("_upper")), F.lit(False))
+    judged = scored.join(bands, "_group", "left").select("_group", "_digest", F.struct(
+        *RULES.names, shrunk.alias("bits_per_word"), F.col("_lower").alias("lower"), F.col("_upper").alias("upper"), kept.alias("kept")).alias("_judged"))
+    group, digest, _ = _keys(text, language)
+    carried = [c for c in (docs.columns if keep is None else keep) if c != into]
+    return docs.select(*(F.col(f"`{c}`").alias(f"_kept_{i}") for i, c in enumerate(carried)), group.alias("_group"), digest.alias("_digest")).join(
+        judged, ["_group", "_digest"], "left").select(*(F.col(f"_kept_{i}").alias(c) for i, c in enumerate(carried)), F.col("_judged").alias(into))

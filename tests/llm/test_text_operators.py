@@ -129,11 +129,29 @@ def test_bands_ignore_a_third_of_unusual_texts(spark):
 
 def test_model_probabilities_add_up_to_one(spark):
     text = "the cat sat on the mat and the dog sat on the log " * 5
-    grams = quality_rules.count_grams(spark.createDataFrame([(text, "en")], "text string, lang string"), "text", "lang")
-    model, code = quality_rules.Model(quality_rules.estimate(grams).toArrow()), quality_rules.language_code("en")
+    texts = quality_rules.distinct_texts(spark.createDataFrame([(text, "en")], "text string, lang string"), "text", "lang")
+    rows = quality_rules.estimate(quality_rules.count_grams(texts)).collect()
+    model, code = {(r.order, r.is_weight, r.language, r.gram): r.value for r in rows}, quality_rules.language_code("en")
+
+    def chance(gram: int) -> float:
+        """The probability of the last byte, backing off to shorter n-grams where one is unknown."""
+        weight = 0.0
+        for order in range(quality_rules.ORDER, 0, -1):
+            own = gram & ((1 << 8 * order) - 1)
+            if (order, False, code, own) in model:
+                return 2 ** (weight + model[order, False, code, own])
+            weight += model.get((order, True, code, own >> 8), 0.0)
+        return 2 ** (weight - 8)
+
     for context in (b"the ", b"zzzz", b"sat "):
-        grams = np.array([int.from_bytes(context + bytes([b])) for b in range(256)])
-        assert abs(np.exp2(-model.bits(grams, code)).sum() - 1) < 0.02
+        assert abs(sum(chance(int.from_bytes(context + bytes([b]))) for b in range(256)) - 1) < 0.02
+
+
+def test_each_ngram_has_its_own_value(spark):
+    # Codes that are equal modulo a prime near 2^22, and one that two languages have.
+    grams = [(1, 97 + k * 4_194_301, n) for k, n in enumerate((1, 2, 3, 50))] + [(2, 97, 7)]
+    rows = quality_rules.estimate(spark.createDataFrame(grams, "language bigint, gram bigint, n bigint")).where("order = 5 and not is_weight")
+    assert sorted((r.language, r.gram) for r in rows.collect()) == sorted(g[:2] for g in grams)
 
 
 def test_benchmark_windows_are_found_and_mapped_back(spark, docs):
