@@ -263,7 +263,7 @@ def joined_runs(runs: np.ndarray) -> np.ndarray:
     new[1:] = (runs["doc"][1:] != runs["doc"][:-1]) | (runs["start"][1:] > runs["start"][:-1] + 1)
     starts = np.flatnonzero(new)
     found = runs[starts]
-    found["end"] = runs["end"][np.append(starts[1:], len(runs))[: len(starts)] - 1]
+    found["end"] = np.maximum.reduceat(runs["end"], starts) if len(runs) else runs["end"]
     return found
 
 

@@ -62,6 +62,12 @@ def test_repeated_bytes(docs, texts):
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == expected, i
 
 
+def test_joined_runs_reach_the_greatest_end():
+    runs = np.array([(1, 0, 70), (1, 0, 55), (1, 100, 160), (1, 101, 151), (2, 101, 155)], suffix_dedup.RUN)
+    assert suffix_dedup.joined_runs(runs).tolist() == [(1, 0, 70), (1, 100, 160), (2, 101, 155)]
+    assert not len(suffix_dedup.joined_runs(runs[:0]))
+
+
 def test_repeated_passages(docs, texts):
     found = {r.doc_id: r.deduplicated for r in window_dedup.remove_repeated_windows(docs).collect()}
     first: dict[tuple, int] = {}
