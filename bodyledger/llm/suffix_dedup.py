@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType
 
 from bodyledger.llm.columns import (
-    BYTE_VALUES, annotate, covered, mixed, powers, prefix_hashes, range_hashes, struct_of, text_slices, window_starts,
+    BYTE_VALUES, annotate, covered, mixed, powers, prefix_hashes, range_hashes, ranges, struct_of, text_slices, window_starts,
 )
 from bodyledger.llm.exchange import (
     COPY, answered, by_document, groups, identified, in_buckets, later_copies, read_marks, settle_shared, shared, smallest_in_windows,
@@ -206,16 +206,25 @@ def repeated_runs(asked: np.ndarray, settled: np.ndarray) -> np.ndarray:
     order, starts, later = first_with_context(asked)
     found = [full_runs(settled), full_runs(asked[later])]
     distinct = asked[order[starts]]
+    # A document can have a context at several places. One of them is compared, and all get what is found.
+    places = np.add.reduceat((~later[order]).astype(np.int64), starts) if len(starts) else starts
     _, edges = groups(distinct["key"])
     sizes = np.diff(np.append(edges, len(distinct)))
     several = np.repeat(sizes > 1, sizes)
-    distinct = distinct[several]
+    distinct, starts, places = distinct[several], starts[several], places[several]
     key_start = np.flatnonzero(np.diff(distinct["key"], prepend=~distinct["key"][:1])) if len(distinct) else np.zeros(0, np.int64)
     at = 0
     while at < len(distinct):
         next_start = np.searchsorted(key_start, at + BLOCK)
         stop = int(key_start[next_start]) if next_start < len(key_start) else len(distinct)
-        found.append(_runs_of_block(distinct[at:stop]))
+        runs = _runs_of_block(distinct[at:stop])
+        context = at + runs["doc"]
+        same = asked[order[ranges(starts[context], places[context])]]
+        runs = np.repeat(runs, places[context])
+        runs["doc"] = same["doc"]
+        runs["start"] += same["at"] - REACH
+        runs["end"] += same["at"] - REACH
+        found.append(joined_runs(runs))
         at = stop
     return np.concatenate(found)
 
@@ -239,6 +248,7 @@ def with_repeated_middle(items: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def _runs_of_block(items: np.ndarray) -> np.ndarray:
+    """Runs of each context's bytes that a smaller document has too, with the context's number in place of the document."""
     table = prefix_table(items)
     number = np.cumsum(np.diff(items["key"], prepend=items["key"][:1]) != 0)
     row, column = np.nonzero(with_repeated_middle(items, table))
@@ -250,8 +260,7 @@ def _runs_of_block(items: np.ndarray) -> np.ndarray:
     docs = items["doc"][row[order]]
     hit = order[docs > spread(np.minimum.reduceat(docs, starts), starts, len(docs))]
     found = np.empty(len(hit), RUN)
-    found["doc"] = items["doc"][row[hit]]
-    found["start"] = items["at"][row[hit]] - REACH + column[hit]
+    found["doc"], found["start"] = row[hit], column[hit]
     found["end"] = found["start"] + SIZE
     return joined_runs(found)
 

@@ -49,7 +49,13 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, bucket int, items string").repartition(3)
 
 
-def test_repeated_bytes(docs, texts):
+def test_repeated_bytes(spark, docs, texts):
+    # A later text has a paragraph twice, and only the middle of it stands in an earlier one.
+    pick = random.Random(11)
+    before, middle, after = ("".join(pick.choice("ABCDEFGHIJKLMNOP") for _ in range(n)) for n in (90, 60, 90))
+    more = {68: middle, 69: (before + middle + after) * 2}
+    texts = texts | more
+    docs = docs.unionByName(spark.createDataFrame(list(more.items()), "doc_id bigint, text string"), allowMissingColumns=True)
     found = {r.doc_id: r.deduplicated for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
     first: dict[bytes, int] = {}
     for i in sorted(texts):
