@@ -126,9 +126,9 @@ def _keys(text: str, language: str) -> tuple[Column, Column, Column]:
 
 
 class Chunk:
-    """The texts of a chunk with their distinct n-grams, and for each byte which of these ends there."""
+    """The texts of a chunk with their distinct n-grams, and with ``places`` which of these ends at each byte."""
 
-    def __init__(self, rows: pa.Scalar) -> None:
+    def __init__(self, rows: pa.Scalar, places: bool = False) -> None:
         self.rows = pa.ipc.open_stream(rows.as_buffer()).read_all().combine_chunks()
         languages = self.rows["language"].combine_chunks().dictionary_encode()
         codes = np.array([language_code(x) for x in languages.dictionary.to_pylist()], np.int64)
@@ -136,7 +136,9 @@ class Chunk:
         self.texts = self.rows["text"].combine_chunks()
         keys = [gram_codes(data, bounds) | np.repeat(own[row : row + len(bounds) - 1], np.diff(bounds)) << 8 * ORDER
                 for row, data, bounds in text_slices(self.texts)]
-        found, self.place, self.counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        # Places need an order of all bytes, which takes much longer than sorted n-grams alone.
+        found, *more = np.unique(np.concatenate(keys), return_inverse=places, return_counts=True)
+        self.place, self.counts = more if places else (None, more[0])
         self.grams = np.empty(len(found), GRAM)
         self.grams["language"], self.grams["gram"] = codes[found >> 8 * ORDER], found & ((1 << 8 * ORDER) - 1)
 
@@ -249,7 +251,7 @@ def score_texts(texts: DataFrame, bits: DataFrame) -> DataFrame:
     schema = struct_of(_group=StringType(), _digest=StringType(), **{f.name: f.dataType for f in RULES})
 
     def run(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = Chunk(packed["rows"][0])
+        chunk = Chunk(packed["rows"][0], places=True)
         order, _ = chunk.dealt(buckets)
         values = np.empty(len(order))
         if len(order):
