@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType
 
-from bodyledger.llm.columns import annotate, struct_of
+from bodyledger.llm.columns import annotate, ranges, struct_of
+from bodyledger.llm.segments import TextEncoder, id_counts
 
 #: The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries of a worker's memory of encoded words and of transitions; a full memory is emptied, results stay the same.
-MEMORY = 600_000
+#: States that a worker remembers, about 2 kB each with their moves; a full memory is emptied, results stay the same.
+MEMORY = 80_000
+#: Pieces that take their steps together, and the bytes from which a piece goes alone.
+PORTION, LONG = 20_000, 100
+#: The move that ends a piece; others are bytes.
+END = 256
 
 #: Above every rank.
 NEVER = 1 << 32
@@ -41,27 +47,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Cuts byte strings into the tokens that merging by rank gives."""
+    """Cuts byte strings into the tokens that merging by rank gives.
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    A state doesn't hold the token before it, only its tail: the parts of that
+    token which a later byte might still draw into another merge. Tokens with
+    equal tails lead to the same states, so few states serve many words.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], memory: int = MEMORY) -> None:
         self.ranks = ranks
+        self.memory = memory
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
-        self.adjacent: dict[tuple[int, int], bool] = {}
-        self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
+        self.merges: dict[bytes, list[int]] = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if token[:i] in ranks and token[i:] in ranks:
+                    self.merges.setdefault(token[:i], []).append(rank)
+        for found in self.merges.values():
+            found.sort()
         self._reset()
 
     def _reset(self) -> None:
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.ends: dict[int, tuple[int, ...]] = {}
+        """Begin with the start state and the move that isn't known."""
+        self.adjacent: dict[tuple[tuple, int], bool] = {}
+        self.heads: dict[int, list[tuple[bytes, int]]] = {}
+        self.tails: dict[int, tuple] = {}
+        self.moves = np.zeros((1 << 10, END + 1), np.int32)
+        self.leads, self.first, self.size = (np.zeros(1 << 12, np.int32) for _ in range(3))
+        self.made = 1
+        self.emitted = array("I")
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
-        self._number((None, (((), b""),)))
+        self._number(((), (((), b""),)))
 
     def _number(self, state: tuple) -> int:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
+            if number == len(self.moves):
+                grown = np.zeros((2 * number, END + 1), np.int32)
+                grown[:number] = self.moves
+                self.moves = grown
         return number
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -75,119 +102,164 @@ class Transducer:
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """The parts that stand at one end of a token while it is merged, each with the rank that uses it up."""
-        if (token, side) not in self.edges:
-            part, until, found = self.tokens[token], NEVER, []
-            while True:
-                found.append((part, until))
-                halves = self._halves(part)
-                if not halves:
-                    break
-                part, until = halves[side], self.ranks[part]
-            self.edges[token, side] = found
-        return self.edges[token, side]
-
-    def _may_follow(self, left: int | None, right: int) -> bool:
+        part, until, found = self.tokens[token], NEVER, []
+        while True:
+            found.append((part, until))
+            halves = self._halves(part)
+            if not halves:
+                return found
+            part, until = halves[side], self.ranks[part]
+
+    def _tail(self, token: int) -> tuple[tuple[bytes, int], ...]:
+        """The parts at a token's right end that can merge with what follows, each with the first rank that can't use it any more."""
+        if token not in self.tails:
+            found = []
+            for part, until in self._edge(token, 1):
+                merges = self.merges.get(part, [])
+                open_merges = bisect_left(merges, until)
+                if open_merges:
+                    found.append((part, merges[open_merges] if open_merges < len(merges) else NEVER))
+            self.tails[token] = tuple(found)
+        return self.tails[token]
+
+    def _needed(self, tail: tuple, begun: bytes) -> tuple:
+        """The parts of a tail that can still merge with a token that begins so; none if the next token is certain."""
+        if not begun:
+            return ()
+        return tuple((part, until) for part, until in tail if part + begun in self.prefixes or any(
+            self.ranks.get(part + begun[:i], NEVER) < until for i in range(1, len(begun))))
+
+    def _may_follow(self, tail: tuple, token: int) -> bool:
         """Whether merging keeps the border between two tokens; if it does for each pair, it does for the whole.
 
         The border falls if parts beside it merge before either is used up
         within its own token; of equal merges the leftmost comes first.
         """
-        if left is None:
+        if not tail:
             return True
-        if (left, right) not in self.adjacent:
-            if len(self.adjacent) > MEMORY:
-                self.adjacent.clear()
+        if (tail, token) not in self.adjacent:
+            if token not in self.heads:
+                self.heads[token] = self._edge(token, 0)
             get = self.ranks.get
-            self.adjacent[left, right] = not any(
+            self.adjacent[tail, token] = not any(
                 (rank := get(a + b)) is not None and rank < a_until and rank <= b_until
-                for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0))
-        return self.adjacent[left, right]
+                for a, a_until in tail for b, b_until in self.heads[token])
+        return self.adjacent[tail, token]
 
-    def _closed(self, last: int | None, cuts: tuple) -> tuple[int, ...] | None:
+    def _closed(self, tail: tuple, cuts: tuple) -> tuple[int, ...] | None:
         """The one cut that may end here, if any, with the token that its last bytes make."""
         for done, part in cuts:
             token = self.ranks.get(part)
-            if token is not None and self._may_follow(done[-1] if done else last, token):
+            if token is not None and self._may_follow(self._tail(done[-1]) if done else tail, token):
                 return (*done, token)
         return None
 
-    def _move(self, key: int) -> tuple[int, tuple[int, ...]]:
-        last, cuts = self.states[key >> 8]
-        byte = bytes([key & 255])
-        after = [(done, part + byte) for done, part in cuts if part + byte in self.prefixes]
-        closed = self._closed(last, cuts)
-        if closed is not None:
-            after.append((closed, byte))
-        out = after[0][0]
-        for done, _ in after[1:]:
-            agreed = 0
-            while agreed < min(len(out), len(done)) and out[agreed] == done[agreed]:
-                agreed += 1
-            out = out[:agreed]
-        if out:
-            last, after = out[-1], [(done[len(out):], part) for done, part in after]
-        self.moves[key] = move = self._number((last, tuple(after))), out
-        return move
+    def _move(self, number: int, byte: int) -> None:
+        """Work out what a state emits for a byte, or at the end of a piece, and which state comes next."""
+        tail, cuts = self.states[number]
+        closed = self._closed(tail, cuts)
+        if byte == END:
+            out, then = closed or (), 0
+        else:
+            byte_text = bytes([byte])
+            after = [(done, part + byte_text) for done, part in cuts if part + byte_text in self.prefixes]
+            if closed is not None:
+                after.append((closed, byte_text))
+            out = after[0][0]
+            for done, _ in after[1:]:
+                agreed = 0
+                while agreed < min(len(out), len(done)) and out[agreed] == done[agreed]:
+                    agreed += 1
+                out = out[:agreed]
+            if out:
+                tail, after = self._tail(out[-1]), [(done[len(out):], part) for done, part in after]
+            begun = next((part for done, part in after if not done), b"")
+            if tail and len(begun) < 4:
+                tail = self._needed(tail, begun)
+            then = self._number((tail, tuple(after)))
+        if self.made == len(self.leads):
+            self.leads, self.first, self.size = (np.concatenate((a, np.zeros_like(a))) for a in (self.leads, self.first, self.size))
+        self.leads[self.made], self.first[self.made], self.size[self.made] = then, len(self.emitted), len(out)
+        self.emitted.extend(out)
+        self.moves[number, byte] = self.made
+        self.made += 1
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece of text."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.moves) > MEMORY:
-            self._reset()
         found: list[int] = []
-        state, moves = 0, self.moves
-        for byte in piece:
-            state, out = moves.get(state << 8 | byte) or self._move(state << 8 | byte)
-            if out:
-                found += out
-        if state not in self.ends:
-            last, cuts = self.states[state]
-            self.ends[state] = self._closed(last, cuts) or ()
-        found += self.ends[state]
+        state = 0
+        for byte in [*piece, END]:
+            if not self.moves[state, byte]:
+                self._move(state, byte)
+            move = self.moves[state, byte]
+            state = int(self.leads[move])
+            if self.size[move]:
+                found += self.emitted[self.first[move] : self.first[move] + self.size[move]]
         return found
 
+    def encode_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of many pieces, one after the other, and how many each has. All pieces take a step at a time."""
+        if len(self.states) > self.memory:
+            self._reset()
+        data = np.frombuffer(b"".join(pieces) + b" ", np.uint8)
+        ends = np.cumsum([0, *map(len, pieces)])
+        at, last, piece = ends[:-1], ends[1:], np.arange(len(pieces))
+        state, emitting = np.zeros(len(pieces), np.int32), []
+        while len(at):
+            ended = at == last
+            byte = np.where(ended, END, data[at])
+            move = self.moves[state, byte]
+            if not move.all():
+                for key in np.unique(state[move == 0].astype(np.int64) * (END + 1) + byte[move == 0]).tolist():
+                    self._move(*divmod(key, END + 1))
+                move = self.moves[state, byte]
+            emits = self.size[move] > 0
+            emitting.append((piece[emits], move[emits]))
+            on = ~ended
+            at, last, piece, state = at[on] + 1, last[on], piece[on], self.leads[move[on]]
+        piece, move = (np.concatenate(column) for column in zip(*emitting))
+        counts = np.bincount(piece, self.size[move], len(pieces)).astype(np.int64)
+        move = move[np.argsort(piece, kind="stable")]
+        # A copy, as an array that others look into can't grow.
+        return np.array(self.emitted)[ranges(self.first[move], self.size[move])], counts
+
+
+class PieceEncoder:
+    """Cuts a text into pieces and encodes each different one once."""
 
-class WordIds(dict):
-    """Ids (as little-endian 32-bit integers) of words that follow a space, worked out when first asked for."""
-
-    def __init__(self, encode_piece) -> None:
-        super().__init__()
-        self.encode_piece = encode_piece
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.double_space = regex.compile(r"\s\s").search
-
-    def pieces(self, text: str) -> bytes:
-        ids = array("I")
-        for piece in self.split(text):
-            ids.extend(self.encode_piece(piece))
-        return ids.tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.pieces(" " + word)
-        if len(self) >= MEMORY:
-            self.clear()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+    def _some(self, pieces: list[bytes]) -> list[np.ndarray]:
+        whole = list(map(self.transducer.ranks.get, pieces))
+        steps = [i for i, rank in enumerate(whole) if rank is None and len(pieces[i]) <= LONG]
+        found = [np.array([rank], np.uint32) if rank is not None else None for rank in whole]
+        ids, counts = self.transducer.encode_all([pieces[i] for i in steps]) if steps else ((), ())
+        for i, part in zip(steps, np.split(ids, np.cumsum(counts)[:-1]) if steps else ()):
+            found[i] = part
+        return [np.array(self.transducer.encode(piece), np.uint32) if ids is None else ids for piece, ids in zip(pieces, found)]
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text. A single space always starts a new piece, so words can be looked up one by one."""
-        if self.double_space(text):
-            return self.pieces(text)
-        first, *rest = text.split(" ")
-        return self.pieces(first) + b"".join(map(self.__getitem__, rest))
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        pieces = pa.array(self.split(text), pa.large_string()).dictionary_encode()
+        each = pieces.dictionary.cast(pa.large_binary()).to_pylist()
+        ids = [i for low in range(0, len(each), PORTION) for i in self._some(each[low : low + PORTION])]
+        if not ids:
+            return np.zeros(0, np.uint32)
+        sizes = np.array(list(map(len, ids)))
+        firsts, used = np.cumsum(sizes) - sizes, pieces.indices.to_numpy()
+        return np.concatenate(ids)[ranges(firsts[used], sizes[used])]
 
 
-_ENCODERS: dict[str, WordIds] = {}
+_ENCODERS: dict[str, TextEncoder] = {}
 
 
-def encoder(key: str, ranks) -> WordIds:
+def encoder(key: str, ranks) -> TextEncoder:
     """This worker's encoder for a broadcast rank table."""
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        transducer = Transducer(ranks.value)
-        _ENCODERS[key] = WordIds(lambda piece: transducer.encode(piece.encode("utf-8")))
+        _ENCODERS[key] = TextEncoder(PieceEncoder(ranks.value).encode, ranks.value)
     return _ENCODERS[key]
 
 
@@ -201,9 +273,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "en
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def read(texts: pa.Array) -> dict[str, pa.Array]:
-        words = encoder(ranks_path, ranks)
-        ids = [words.encode(t.as_py() or "") for t in texts]
-        return {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
+        ids = encoder(ranks_path, ranks).encode(texts)
+        return {"n_tokens": id_counts(ids), "ids": ids.cast(pa.binary())}
 
     return annotate(docs, read, ENCODED, into, text, keep)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodyledger.llm import (
-    bpe, decontamination, language_id, near_dedup, quality_classifier, quality_rules, suffix_dedup, token_store, toxicity,
-    window_dedup,
+    bpe, decontamination, language_id, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup, token_store,
+    toxicity, window_dedup,
 )
 from bodyledger.llm.samples import fold
 from bodyledger.session import run_dir
@@ -57,6 +57,14 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every text's token ids, written as sequences of power-of-two lengths and read back, with where they lie and a checksum."""
+    path = run_dir(spark, "llm-sequences")
+    packing.write_sequences(_table(spark, root, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=1)
+    return packing.read_sequences(spark, path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("bigint").alias("offset"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to; the smallest id of a group is kept."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"))

@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
-from tokenizers import Tokenizer
 
-from bodyledger.llm.bpe import WordIds
+from bodyledger.llm.bpe import SPLIT_PATTERN
 from bodyledger.llm.columns import stored, struct_of
+from bodyledger.llm.segments import read_tokenizer, tokenizer
 
 #: Interleaved states of a block, and ids that each of them codes.
 LANES, STEPS = 64, 512
@@ -115,26 +115,6 @@ def decode_stripe(row: dict[str, object], first: int = 0, last: int | None = Non
     return ids
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter by which the tokenizer's vocabulary writes each byte: itself if printable, else one from U+0100 on."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return {b: chr(b if b in plain else next(others)) for b in range(256)}
-
-
-_TOKENIZERS: dict[str, WordIds] = {}
-
-
-def _tokenizer(key: str, json: str) -> WordIds:
-    """This worker's tokenizer; words are encoded once and remembered."""
-    if key not in _TOKENIZERS:
-        model, letters = Tokenizer.from_str(json).model, _byte_letters()
-        _TOKENIZERS.clear()
-        _TOKENIZERS[key] = WordIds(lambda piece: [t.id for t in model.tokenize(
-            piece.encode("utf-8").decode("latin-1").translate(letters))])
-    return _TOKENIZERS[key]
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id",
                  text: str = "text") -> None:
     """Write the ids of every text, each followed by ``end_id``, to ``path`` in ascending order of ``doc_id``.
@@ -143,11 +123,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, d
     kept, in order of their text; rows without one come first. The folder must
     not exist yet.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        json = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _tokenizer(tokenizer_path, json.value), np.array([end_id], "<u4").tobytes()
+        texts, end = tokenizer(tokenizer_path, vocabulary, SPLIT_PATTERN), np.array([end_id], "<u4").tobytes()
         part, stripe, total, names, parts = TaskContext.get().partitionId(), 0, 0, [], []
 
         def closed() -> pa.RecordBatch:
@@ -159,8 +138,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, d
                 for name, kind in ((f.name, f.dataType.simpleString()) for f in STRIPES)]))
 
         for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                parts.append(words.encode(value.as_py() or "") + end)
+            for name, value in zip(batch.column(0).to_pylist(), texts.encode(batch.column(1)), strict=True):
+                parts.append(value.as_py() + end)
                 names.append(name)
                 total += len(parts[-1]) // 4
                 if total >= STRIPE:
