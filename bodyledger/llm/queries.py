@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodyledger.llm import (
-    bpe, decontamination, language_id, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup, token_store,
-    toxicity, window_dedup,
+    bpe, collocations, decontamination, language_id, near_dedup, packing, quality_classifier, quality_rules, suffix_dedup,
+    token_store, toxicity, window_dedup,
 )
 from bodyledger.llm.samples import fold
 from bodyledger.session import run_dir
@@ -57,6 +57,11 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand together most beyond chance."""
+    return collocations.collocations(_table(spark, root, "documents"), top=2000)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every text's token ids, written as sequences of power-of-two lengths and read back, with where they lie and a checksum."""
     path = run_dir(spark, "llm-sequences")
