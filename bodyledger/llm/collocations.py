@@ -28,9 +28,9 @@ from bodyledger.llm.word_counts import counted, values_between
 #: Words of the longest phrase.
 DEPTH = 5
 #: Suffixes that a group may hold, and beginnings of one length that may be extended (beyond it, groups hold more).
-BUDGET, EXTENDED = 2_000_000, 1_000_000
+BUDGET, EXTENDED = 1_000_000, 1_000_000
 #: Suffixes that a task gathers before it hands them on.
-GATHERED = 1_000_000
+GATHERED = 250_000
 #: Bits of the filter that tells rare words; a fuller filter lets more of them pass, which changes no result.
 FILTER_BITS = 1 << 26
 
