@@ -13,10 +13,11 @@ from bodyledger.functions import measures
 from bodyledger.functions.parsing import (
     coerce_value, local_date_of, parse_iso_instant, parse_mdy_date, parse_naive_time,
     parse_offset_time, utc_date)
-from bodyledger.operators import quality, review
+from bodyledger.operators import cohort, quality, rejects, review
 from bodyledger.plans import bronze as bronze_plans
 from bodyledger.plans import warehouse as warehouse_plans
 from bodyledger.plans.models import Warehouse
+from bodyledger.plans.storage import SnapshotWriter
 from bodyledger.plans.weekly import weekly_run as run_weekly
 from bodyledger.session import run_dir
 from bodyledger.sources import scans
@@ -413,6 +414,28 @@ def subject_population_rank(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).subject_population_rank
 
 
+def cohort_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Across all subjects, do energy balance, protein and volume go with fat and lean changes?"""
+    wh = _wh(spark, root)
+    return cohort.cohort_associations(wh.energy_reconciliation, wh.regional_growth, wh.scan_change, wh.scan_endpoints)
+
+
+def cohort_public_report(spark: SparkSession, root: str, dest: str | None = None, min_subjects: int = 5) -> DataFrame:
+    """Scan changes of groups of subjects, written as a public copy that replaces the one before."""
+    wh = _wh(spark, root)
+    writer = SnapshotWriter(spark, dest or run_dir(spark, "public-report"))
+    report = writer.write("cohort_report", cohort.cohort_report(
+        wh.scan_change, wh.scan_endpoints, wh.percentile_cuts_full, min_subjects))
+    writer.commit()
+    return report
+
+
+def protein_lean_windows(spark: SparkSession, root: str) -> DataFrame:
+    """For each week between two scans, does protein intake go with the lean change across subjects?"""
+    wh = _wh(spark, root)
+    return cohort.protein_lean_windows(wh.daily_protein, wh.scan_change, wh.scan_endpoints)
+
+
 # --- served views ----------------------------------------------------------------------
 
 def scan_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -544,6 +567,11 @@ def publish_tables(spark: SparkSession, root: str, warehouse_root: str | None =
     return warehouse_plans.publish_tables(spark, warehouse_root, dest)
 
 
+def ingest_rejects(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every raw row that the readers drop or can't use, with the reason; whole rows go to quarantine."""
+    return rejects.ingest_rejects(spark, RawTables(spark, root), quarantine or run_dir(spark, "quarantine"))
+
+
 def weekly_run(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
     """Ingest, build, check, analyse and publish, in order; one row per step."""
     return run_weekly(spark, root, work_root or run_dir(spark, "weekly"))

@@ -148,7 +148,7 @@ class Warehouse:
     # --- dimensions ----------------------------------------------------------------
     @cached_property
     def region_dim(self) -> DataFrame:
-        return reference.region_dim(self.spark)
+        return reference.region_dim(self.bronze.exercise_map)
 
     @cached_property
     def exercise_dim(self) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bodyledger.functions.parsing import coerce_value, local_date_of, parse_offset_time
+from bodyledger.session import run_dir
 
 QUANTITY = "HKQuantityTypeIdentifier"
 CATEGORY = "HKCategoryTypeIdentifier"
@@ -85,8 +90,52 @@ XML_ATTRIBUTES = {
 _START_TAG = r"""^\s*((?:[A-Za-z_:][-A-Za-z0-9_:.]*\s*=\s*(?:"[^"]*"|'[^']*')\s*)*)/?>"""
 
 
+# What a text last did to comments: nothing, begin one or end one.
+_NOTHING, _BEGAN, _ENDED = 0, 1, 2
+
+
+def _last_comment_mark(chunk: str) -> Column:
+    """What the last comment mark in a text leaves behind, whatever came before it."""
+    marked = F.contains(chunk, F.lit("<!--")) | F.contains(chunk, F.lit("-->"))
+    last = F.regexp_extract(chunk, r"(?s)^.*(<!--|-->)", 1)
+    return F.when(~marked, _NOTHING).when(last == "<!--", _BEGAN).otherwise(_ENDED).cast("tinyint")
+
+
+def marks_before(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """For rows in file order, the last mark before each in the same part of a file; 0 if there is none."""
+    part, mark = None, _NOTHING
+    for parts, marks in batches:
+        # The row before the first one is the last of the batch before, or one of no part.
+        parts = np.concatenate(([parts.iloc[0] if part is None else part], parts.to_numpy()))
+        marks = np.concatenate(([mark], marks.to_numpy())).astype(np.int8)
+        row = np.arange(len(parts))
+        begin = np.maximum.accumulate(np.where(np.diff(parts, prepend=parts[:1]) != 0, row, 0))
+        last = np.maximum.accumulate(np.where(marks != _NOTHING, row, 0))
+        state = np.where(last >= begin, marks[last], _NOTHING)
+        before = np.where(begin[1:] == row[1:], _NOTHING, state[:-1])
+        part, mark = parts[-1], state[-1]
+        yield pd.Series(before.astype(np.int8))
+
+
+def _begun_in_comment(chunks: DataFrame) -> DataFrame:
+    """The file parts that begin inside a comment: (file_path, part_start).
+
+    Each part is reduced to its last comment mark, and a running look at the
+    parts before it, some rows for each file, tells how a part begins. The few
+    rows are stored, so that Spark knows their size when it joins them.
+    """
+    ordered = chunks.select("file_path", "part_start", "mark", F.monotonically_increasing_id().alias("at"))
+    last = ordered.groupBy("file_path", "part_start").agg(
+        F.max_by("mark", F.when(F.col("mark") != _NOTHING, F.col("at"))).alias("mark"))
+    earlier = Window.partitionBy("file_path").orderBy("part_start").rowsBetween(Window.unboundedPreceding, -1)
+    begun = last.withColumn("before", F.last("mark", ignorenulls=True).over(earlier)).where(F.col("before") == _BEGAN)
+    path = run_dir(chunks.sparkSession, "comments")
+    begun.select("file_path", "part_start").write.parquet(path)
+    return chunks.sparkSession.read.schema("file_path string, part_start bigint").parquet(path)
+
+
 def _xml_chunks(spark: SparkSession, path: str, export_pattern: str) -> DataFrame:
-    """Text of each export split at every '<Record' into one chunk per record.
+    """Text of each export split at every '<Record' into one chunk per record, without those in comments.
 
     The line reader splits large files across tasks at chunk boundaries, so one
     big export never has to fit into one task.
@@ -94,19 +143,24 @@ def _xml_chunks(spark: SparkSession, path: str, export_pattern: str) -> DataFram
     chunks = (
         spark.read.option("lineSep", "<Record").option("recursiveFileLookup", "true")
         .text(path)
-        .select(F.col("value").alias("chunk"), F.col("_metadata.file_path").alias("file_path"))
+        .select(F.col("value").alias("chunk"), F.col("_metadata.file_path").alias("file_path"),
+                F.col("_metadata.file_block_start").alias("part_start"), _last_comment_mark("value").alias("mark"))
     )
-    return chunks.withColumn(
-        "export_id", F.regexp_extract("file_path", export_pattern, 1).try_cast("bigint"))
+    # Only the marks go to Python. As the function sees rows in file order, no filter may move below it.
+    before = F.pandas_udf(marks_before, "tinyint").asNondeterministic()
+    part = F.xxhash64("file_path", "part_start")
+    begun = _begun_in_comment(chunks).withColumn("begun", F.lit(True))
+    known = chunks.withColumn("before", before(part, F.col("mark"))).join(begun, ["file_path", "part_start"], "left")
+    outside = (F.col("before") == _ENDED) | ((F.col("before") == _NOTHING) & F.col("begun").isNull())
+    return known.where(outside).select(
+        "chunk", "file_path", F.regexp_extract("file_path", export_pattern, 1).try_cast("bigint").alias("export_id"))
 
 
 def _parse_chunks(chunks: DataFrame) -> DataFrame:
-    # What follows a commented-out record's start tag ends a comment that nothing there began.
-    commented = F.regexp_replace("chunk", _START_TAG, "").rlike(r"(?s)^(?:(?!<!--).)*?-->")
     # A chunk that begins with markup ('<?xml', '<!DOCTYPE', the root tag) is the
     # prolog before the first record. A record's chunk goes on with white space; anything else
     # belongs to an element with a longer name.
-    records = chunks.filter(F.col("chunk").rlike(r"^\s+[^<\s]") & ~(F.contains("chunk", F.lit("-->")) & commented))
+    records = chunks.filter(F.col("chunk").rlike(r"^\s+[^<\s]"))
     attrs = F.regexp_extract("chunk", _START_TAG, 1)
     schema = ", ".join(f"`_{a}` string" for a in XML_ATTRIBUTES) + ", `_corrupt` string"
     element = F.concat(F.lit("<Record "), attrs, F.lit("/>"))
@@ -144,10 +198,9 @@ def health_xml_scan(spark: SparkSession, path: str,
     """Attribute texts of every readable <Record> in the XML exports under ``path``.
 
     Records nested inside others are found too; a damaged record (for example a
-    bare '&') is rejected alone while the rest of its file is kept. A record in a
-    comment of its own is ignored; of several records in one comment only the last is
-    recognised, as tasks see one record's text at a time. The export id comes
-    from the file path. A missing path raises.
+    bare '&') is rejected alone while the rest of its file is kept. Records in
+    comments add nothing, however many a comment holds and wherever Spark splits
+    the file. The export id comes from the file path. A missing path raises.
     """
     parsed = _parse_chunks(_xml_chunks(spark, path, export_pattern))
     ok = parsed.filter(F.col("matched") & F.col("r._corrupt").isNull())

@@ -6,12 +6,24 @@ a subject's file is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bodyledger.functions.parsing import parse_mdy_date, parse_naive_time, parse_number
 
 
+def food_line_kept() -> Column:
+    """Whether a food-log line isn't marked as deleted."""
+    deleted = F.trim(F.col("deleted"))
+    return (F.col("deleted").isNull() | deleted.rlike(r"^[+-]?0+$")
+            | (F.lower(deleted) == F.lit("false")))
+
+
+def weigh_in_kept() -> Column:
+    """Whether a weigh-in isn't marked as deleted."""
+    return ~F.lower(F.col("deleted")).eqNullSafe(F.lit("true"))
+
+
 def food_entries(food_log: DataFrame) -> DataFrame:
     """Kept food-log lines with a date, calories and protein.
 
@@ -19,12 +31,9 @@ def food_entries(food_log: DataFrame) -> DataFrame:
     integer zero or 'false' in any case; '', '1' and 'true' drop it. Undated
     lines are dropped; unparseable numbers are NULL. Repeated lines stay.
     """
-    deleted = F.trim(F.col("deleted"))
-    kept = (F.col("deleted").isNull() | deleted.rlike(r"^[+-]?0+$")
-            | (F.lower(deleted) == F.lit("false")))
     log_date = parse_mdy_date("entry_date")
     return (
-        food_log.filter(kept)
+        food_log.filter(food_line_kept())
         .select("subject_id", log_date.alias("log_date"),
                 parse_number("calories").alias("cal"), parse_number("protein_g").alias("protein"))
         .filter(F.col("log_date").isNotNull())
@@ -46,9 +55,8 @@ def calorie_days(calorie_summary: DataFrame) -> DataFrame:
 
 def weight_readings(weigh_ins: DataFrame) -> DataFrame:
     """Weigh-ins not marked deleted ('true' in any case), with a date and a weight."""
-    not_deleted = ~F.lower(F.col("deleted")).eqNullSafe(F.lit("true"))
     return (
-        weigh_ins.filter(not_deleted)
+        weigh_ins.filter(weigh_in_kept())
         .select("subject_id", parse_mdy_date("entry_date").alias("log_date"),
                 parse_number("weight").alias("weight_lbs"))
         .filter(F.col("log_date").isNotNull() & F.col("weight_lbs").isNotNull())

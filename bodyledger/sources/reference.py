@@ -8,37 +8,26 @@ from pyspark.sql import functions as F
 from bodyledger.settings import DEFAULT, Settings
 
 TRAINABLE_REGIONS = ["arms", "legs", "trunk"]
-# Trainable regions and the muscles each covers (shoulders count as arms).
-REGION_DESCRIPTIONS = {
-    "arms": "Upper limbs with the shoulder joint: elbow flexors and extensors and the delts",
-    "legs": "Everything from hip to ankle: thigh, seat and calf muscles",
-    "trunk": "Torso front and rear: pecs, lats, spinal erectors and the midsection",
-}
 
 
 def guideline_targets(spark: SparkSession, s: Settings = DEFAULT) -> DataFrame:
-    """Published exercise-science guideline ranges (metric, context, low, high, unit, source)."""
-    # The five guideline ranges: (metric, context, low, high, unit, source).
+    """The five exercise-science guideline ranges that results are held against."""
     rows = [
-        ("protein_intake", "muscle_hypertrophy", s.protein_low_g_per_kg, s.protein_high_g_per_kg,
-         "g/kg/day", "Sports-nutrition consensus statements on protein for strength training"),
-        ("protein_intake", "general_active_adult", 1.2, 1.6, "g/kg/day",
-         "Sports-medicine advice for physically active adults"),
-        ("resistance_sets_per_muscle", "hypertrophy_weekly", s.weekly_sets_low,
-         s.weekly_sets_high, "sets/week",
-         "Reviews of weekly set volume and muscle growth"),
-        ("rep_range", "hypertrophy", 6.0, 12.0, "reps", "Progression models for resistance training"),
-        ("weight_change_rate", "lean_gain_recommended_max", 0.25, 0.5, "lb/week",
-         "Rule of thumb for slow gains; a yardstick only"),
+        ("protein_intake", "muscle_hypertrophy", s.protein_low_g_per_kg, s.protein_high_g_per_kg, "g/kg/day"),
+        ("protein_intake", "general_active_adult", 1.2, 1.6, "g/kg/day"),
+        ("resistance_sets_per_muscle", "hypertrophy_weekly", s.weekly_sets_low, s.weekly_sets_high, "sets/week"),
+        ("rep_range", "hypertrophy", 6.0, 12.0, "reps"),
+        ("weight_change_rate", "lean_gain_recommended_max", 0.25, 0.5, "lb/week"),
     ]
-    return spark.createDataFrame(
-        rows, "metric string, context string, low double, high double, unit string, source string")
+    return spark.createDataFrame(rows, "metric string, context string, low double, high double, unit string")
 
 
-def region_dim(spark: SparkSession) -> DataFrame:
-    """The three trainable regions."""
-    return spark.createDataFrame(
-        [(r, REGION_DESCRIPTIONS[r]) for r in TRAINABLE_REGIONS], "region string, description string")
+def region_dim(exercise_map: DataFrame) -> DataFrame:
+    """The three trainable regions, described by the muscle groups that the exercise lookup trains in them."""
+    groups = exercise_map.groupBy("region").agg(
+        F.array_join(F.array_sort(F.collect_set("muscle_group")), ", ").alias("description"))
+    regions = exercise_map.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, TRAINABLE_REGIONS))).alias("region"))
+    return regions.join(groups, "region", "left")
 
 
 def exercise_dim(exercise_map: DataFrame) -> DataFrame:

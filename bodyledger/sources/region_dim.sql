@@ -1,6 +1,4 @@
--- The three trainable regions.
-select * from (values
-    ('arms', 'Upper limbs with the shoulder joint: elbow flexors and extensors and the delts'),
-    ('legs', 'Everything from hip to ankle: thigh, seat and calf muscles'),
-    ('trunk', 'Torso front and rear: pecs, lats, spinal erectors and the midsection')
-) as t(region, description)
+-- The three trainable regions with the muscle groups that the exercise lookup trains in them.
+select region, string_agg(distinct muscle_group, ', ' order by muscle_group) as description
+from (values ('arms'), ('legs'), ('trunk')) as regions(region) left join exercise_map using (region)
+group by region

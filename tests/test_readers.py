@@ -52,3 +52,35 @@ def test_xml_scan_reads_nested_records_and_survives_a_bare_ampersand(spark, expo
 def test_xml_scan_of_a_missing_path_fails(spark, scratch):
     with pytest.raises(AnalysisException):
         health_xml_scan(spark, f"{scratch}/nothing-here").collect()
+
+
+@pytest.mark.parametrize("part_bytes", ["128m", "700"])
+def test_comments_hide_any_number_of_records(spark, scratch, part_bytes):
+    def record(n: int) -> str:
+        return f'<Record type="T" sourceName="a --> b" unit="u" value="{n}"/>\n'
+
+    pieces, kept = ['<?xml version="1.0"?><!-- made up --><HealthData>'], []
+    for n in range(120):
+        if n % 30 == 7:
+            pieces.append("<!-- gone\n")
+        if n % 30 == 20:
+            pieces.append("--> ")
+        hidden = 7 <= n % 30 < 20
+        pieces.append(record(n).replace(" --> ", " ") if hidden else record(n))
+        kept += [] if hidden else [str(n)]
+    pieces.append(f"<!-- {record(900)} --> <!-- --> {record(901)} <!-- {record(902)}".replace("a --> b", "a") + "--></HealthData>")
+    for export in (1, 2):
+        os.makedirs(f"{scratch}/exports/export_id={export}")
+        with open(f"{scratch}/exports/export_id={export}/export.xml", "w", encoding="utf-8") as file:
+            file.write("".join(pieces))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, part_bytes)
+        found = health_xml_scan(spark, f"{scratch}/exports")
+        assert (found.rdd.getNumPartitions() > 4) == (part_bytes == "700")
+        rows = found.select("export_id", "value").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r["export_id"], r["value"]) for r in rows) == sorted((e, v) for e in (1, 2) for v in [*kept, "901"])
