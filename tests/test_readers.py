@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql.utils import AnalysisException
 
 from bodyledger.sources.health import health_xml_rejects, health_xml_scan
+from bodyledger.sources.log_files import csv_records, read_log
 
 EXPORT = """<?xml version="1.0" encoding="UTF-8"?>
 <!DOCTYPE HealthData [
@@ -84,3 +87,25 @@ def test_comments_hide_any_number_of_records(spark, scratch, part_bytes):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sorted((r["export_id"], r["value"]) for r in rows) == sorted((e, v) for e in (1, 2) for v in [*kept, "901"])
+
+
+@pytest.mark.parametrize("part_bytes", ["128m", "600"])
+def test_one_log_file_is_read_by_several_tasks(spark, scratch, part_bytes):
+    # Made-up meals: cells with commas, quotes, line ends of both kinds, and one that fills several parts of the file.
+    names = [pick for i in range(60) for pick in ("rice", f'"large" bowl {i}', "a\nb", "soup,\r\n\r\nhot", " spaced ")] + ["long\n" * 600, "end"]
+    os.makedirs(f"{scratch}/food/subject_id=7")
+    with open(f"{scratch}/food/subject_id=7/log.csv", "w", encoding="utf-8", newline="") as file:
+        rows = csv.writer(file, lineterminator="\r\n")
+        rows.writerow(["﻿Date", "Name", "Calories"])
+        rows.writerows([["1/2/2026", name, "" if i % 2 else str(i)] for i, name in enumerate(names)])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, part_bytes)
+        assert (csv_records(spark, f"{scratch}/food").rdd.getNumPartitions() > 10) == (part_bytes == "600")
+        found = read_log(spark, f"{scratch}/food", "food_log").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert Counter((r.subject_id, r.entry_date, r.food_name, r.calories, r.deleted) for r in found) == Counter(
+        (7, "1/2/2026", name, "" if i % 2 else str(i), None) for i, name in enumerate(names))
