@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,11 @@ from bodyledger.llm.word_counts import counted, values_between
 #: Words of the longest phrase.
 DEPTH = 5
 #: Suffixes that a group may hold, and beginnings of one length that may be extended (beyond it, groups hold more).
-BUDGET, EXTENDED = 1_000_000, 1_000_000
+BUDGET, EXTENDED = 300_000, 1_000_000
 #: Suffixes that a task gathers before it hands them on.
 GATHERED = 250_000
+#: Frequent words with short numbers, which take less room on their way; the others keep their codes.
+NUMBERED = (1 << 16) - 1
 #: Bits of the filter that tells rare words; a fuller filter lets more of them pass, which changes no result.
 FILTER_BITS = 1 << 26
 
@@ -48,8 +51,8 @@ def _seed_of(lang: str, seed: int) -> np.uint64:
 
 
 def _codes(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Codes of words in their languages; 0 is kept for no word."""
-    return np.maximum(mixed(hashes ^ seeds), np.uint64(1))
+    """Codes of words in their languages, above the short numbers and 0, which is no word."""
+    return np.maximum(mixed(hashes ^ seeds), np.uint64(NUMBERED + 1))
 
 
 def _seeds(langs: pa.Array, seed: int) -> np.ndarray:
@@ -95,16 +98,29 @@ def _filter_of(codes: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def _suffixes(batch: pa.RecordBatch, known: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+class Vocabulary(NamedTuple):
+    """The filter that rare words don't pass, and the sorted codes of numbered words with their numbers."""
+
+    known: np.ndarray
+    codes: np.ndarray
+    numbers: np.ndarray
+
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """0 for rare words, short numbers for the most frequent ones, codes for the others."""
+        place = codes.view(np.int64) % FILTER_BITS
+        passed = (self.known[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(passed, np.where(self.codes[at] == codes, self.numbers[at], codes), np.uint64(0))
+
+
+def _suffixes(batch: pa.RecordBatch, vocabulary: Vocabulary, seed: int) -> Iterator[np.ndarray]:
     """One row of DEPTH codes for each suffix of two or more words; 0 stands where it has ended."""
     for row, data, bounds in text_slices(batch.column("text")):
         words = find_words(data, bounds, _BETWEEN)
         if not len(words.starts):
             continue
         seeds = np.repeat(_seeds(batch.column("lang").slice(row, len(bounds) - 1), seed), np.diff(words.first))
-        codes = _codes(word_hashes(LOWER[data], words), seeds)
-        place = codes.view(np.int64) % FILTER_BITS
-        codes[(known[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 0] = 0
+        codes = vocabulary.look_up(_codes(word_hashes(LOWER[data], words), seeds))
         stops = np.concatenate(([0], np.cumsum(_STOPS[data])))
         follows = np.zeros(len(codes) + DEPTH, bool)
         follows[1 : len(codes)] = (stops[words.starts[1:]] == stops[words.ends[:-1]]) & (codes[:-1] > 0)
@@ -154,7 +170,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], find: Callable[[pa.RecordBatch]
         yield _joined(*map(np.concatenate, zip(*held)))
 
 
-def _heavy_beginnings(docs: DataFrame, words: DataFrame, known, seed: int, budget: int) -> tuple[list[np.ndarray], list[tuple[list[int], int]]]:
+def _heavy_beginnings(docs: DataFrame, words: DataFrame, vocabulary, seed: int, budget: int) -> tuple[list[np.ndarray], list[tuple[list[int], int]]]:
     """Beginnings of one to DEPTH - 1 words with more than ``budget`` suffixes: sorted numbers by length, and their codes and counts."""
     rows = [([r["code"]], r["n"]) for r in words.where(F.col("n") > budget).select("code", "n").collect()]
     levels, found = [], []
@@ -168,7 +184,7 @@ def _heavy_beginnings(docs: DataFrame, words: DataFrame, known, seed: int, budge
 
         def run(batches: Iterator[pa.RecordBatch], length=length, heavy=heavy) -> Iterator[pa.RecordBatch]:
             def longer(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-                for suffixes in _suffixes(batch, known.value, seed):
+                for suffixes in _suffixes(batch, vocabulary.value, seed):
                     yield suffixes[np.isin(_beginning(suffixes, length), heavy.value) & (suffixes[:, length] > 0)][:, : length + 1]
 
             for suffixes, n in _gathered(batches, longer):
@@ -179,19 +195,28 @@ def _heavy_beginnings(docs: DataFrame, words: DataFrame, known, seed: int, budge
     return levels, found
 
 
-def count_phrases(docs: DataFrame, words: DataFrame, seed: int, least: int) -> DataFrame:
+def _numbered(words: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of frequent words, and the words with short numbers in place of the codes of the most frequent."""
+    top = [r["code"] for r in words.orderBy(F.desc("n"), "code").limit(NUMBERED).select("code").collect()]
+    codes = np.array([*top, 0], np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    vocabulary = Vocabulary(_filter_of(words), codes[order], np.append(np.arange(1, len(top) + 1), 0).astype(np.uint64)[order])
+    numbers = words.sparkSession.createDataFrame(list(zip(top, range(1, len(top) + 1))), "code bigint, number bigint")
+    return vocabulary, words.join(F.broadcast(numbers), "code", "left").select("lang", "word", "n", F.coalesce("number", "code").alias("code"))
+
+
+def count_phrases(docs: DataFrame, frequent: DataFrame, vocabulary: Vocabulary, seed: int, least: int) -> DataFrame:
     """Phrases of two to DEPTH words that occur ``least`` times or more, as codes of their words, with their counts."""
     spark = docs.sparkSession
-    frequent = words.where(F.col("n") >= least)
-    known = spark.sparkContext.broadcast(_filter_of(frequent))
+    vocabulary = spark.sparkContext.broadcast(vocabulary)
     total = frequent.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     budget = max(BUDGET, total // EXTENDED)
-    levels, heavy = _heavy_beginnings(docs, frequent, known, seed, budget)
+    levels, heavy = _heavy_beginnings(docs, frequent, vocabulary, seed, budget)
     levels = spark.sparkContext.broadcast(levels)
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // budget))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes, n in _gathered(batches, lambda batch: _suffixes(batch, known.value, seed)):
+        for suffixes, n in _gathered(batches, lambda batch: _suffixes(batch, vocabulary.value, seed)):
             beginning, words_in = _beginning(suffixes, 1), np.ones(len(n), np.uint8)
             for length, heavy in enumerate(levels.value, 1):
                 extended = (words_in == length) & np.isin(beginning, heavy)
@@ -253,8 +278,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
         if shared.where((F.col("words") > 1) & (F.col("n") >= least)).isEmpty():
             break
         seed += 1
-    phrases = stored(count_phrases(docs, words, seed, least), "phrases")
-    frequent = words.where(F.col("n") >= least)
+    vocabulary, frequent = _numbered(words.where(F.col("n") >= least))
+    frequent = stored(frequent, "frequent-words")
+    phrases = stored(count_phrases(docs, frequent, vocabulary, seed, least), "phrases")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
 
     size, k = F.size("codes"), F.col("k")

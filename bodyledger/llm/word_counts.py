@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Counts that a task gathers before it hands them on.
-GATHERED = 1_000_000
+GATHERED = 400_000
 
 
 def values_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

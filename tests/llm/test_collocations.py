@@ -47,9 +47,10 @@ def rows():
     return made_up_rows()
 
 
-@pytest.mark.parametrize("budget", [2_000_000, 100])
-def test_collocations(spark, monkeypatch, rows, budget):
+@pytest.mark.parametrize(("budget", "numbered"), [(2_000_000, 65_535), (100, 65_535), (100, 5)])
+def test_collocations(spark, monkeypatch, rows, budget, numbered):
     monkeypatch.setattr(collocations, "BUDGET", budget)
+    monkeypatch.setattr(collocations, "NUMBERED", numbered)
     docs = spark.createDataFrame([(lang, text, "a", 1) for lang, text in rows], "lang string, text string, word string, n int").repartition(4)
     found: dict[str, list[tuple]] = defaultdict(list)
     for r in sorted(collocations.collocations(docs, least=12).collect(), key=lambda r: (r["lang"], r["rank"])):
