@@ -28,8 +28,10 @@ from bodyledger.llm.word_counts import counted, values_between
 
 #: Words of the longest phrase.
 DEPTH = 5
-#: Suffixes that a group may hold, and beginnings of one length that may be extended (beyond it, groups hold more).
-BUDGET, EXTENDED = 300_000, 1_000_000
+#: Suffixes that a group may hold, and the least number of groups, which keeps them even on small inputs.
+BUDGET, GROUPS = 300_000, 400
+#: Beginnings of one length that may be extended; beyond it, groups hold more.
+EXTENDED = 1_000_000
 #: Suffixes that a task gathers before it hands them on.
 GATHERED = 250_000
 #: Frequent words with short numbers, which take less room on their way; the others keep their codes.
@@ -210,7 +212,7 @@ def count_phrases(docs: DataFrame, frequent: DataFrame, vocabulary: Vocabulary,
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(vocabulary)
     total = frequent.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    budget = max(BUDGET, total // EXTENDED)
+    budget = max(min(BUDGET, total // GROUPS), total // EXTENDED, 1)
     levels, heavy = _heavy_beginnings(docs, frequent, vocabulary, seed, budget)
     levels = spark.sparkContext.broadcast(levels)
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // budget))
