@@ -38,6 +38,7 @@ NEVER = 1 << 32
 
 ENCODED = struct_of(n_tokens=LongType(), ids=BinaryType())
 DECODED = struct_of(text=StringType())
+ROUND_TRIP = struct_of(n_tokens=LongType(), ids=BinaryType(), text=StringType())
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -312,14 +313,33 @@ def decode_ids(ids: bytes, tokens: list[bytes], step: int = 1 << 16) -> str:
     return "".join([*found, stream.feed(b"", last=True)])
 
 
-def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", into: str = "decoding",
-           keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with a struct column holding the ``text`` of each row's ids; null ids give an empty text."""
-    ranks = read_ranks(ranks_path)
+def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    return tokens
+
+
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "round_trip",
+               keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with a struct column of ``n_tokens``, ``ids`` and the ``text`` that the ids give again.
+
+    It equals ``encode`` and then ``decode``, but one Python process of a task does both.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def read(texts: pa.Array) -> dict[str, pa.Array]:
+        ids, tokens = encoder(ranks_path, ranks).encode(texts), _tokens_by_id(ranks.value)
+        return {"n_tokens": id_counts(ids), "ids": ids.cast(pa.binary()),
+                "text": pa.array((decode_ids(i.as_py(), tokens) for i in ids), pa.string())}
+
+    return annotate(docs, read, ROUND_TRIP, into, text, keep)
+
+
+def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", into: str = "decoding",
+           keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with a struct column holding the ``text`` of each row's ids; null ids give an empty text."""
+    shared = docs.sparkSession.sparkContext.broadcast(_tokens_by_id(read_ranks(ranks_path)))
 
     def read(column: pa.Array) -> dict[str, pa.Array]:
         table = shared.value

@@ -36,11 +36,9 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every text encoded to token ids and decoded again, with digests of both."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = bpe.encode(_table(spark, root, "documents"), ranks, keep=["doc_id"]).select("doc_id", "encoding.*")
-    decoded = bpe.decode(encoded, ranks, keep=["doc_id", "n_tokens", "ids"])
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoding.text").cast("binary"), 256).alias("decoded_sha256"))
+    found = bpe.round_trip(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), keep=["doc_id"])
+    return found.select("doc_id", "round_trip.n_tokens", F.sha2("round_trip.ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("round_trip.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

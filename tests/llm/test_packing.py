@@ -68,3 +68,12 @@ def test_columns_are_encoded_like_single_texts(tokenizer_file, expected):
     texts = [*TEXTS.values(), *(f"a{c}b1{c} {c}.{c}{c}" for c in " \t\n\x0b\x1c\u0085  　é中カ🙂’")]
     found = segments.tokenizer(tokenizer_file, Shared, bpe.SPLIT_PATTERN).encode(pa.array(texts))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found.to_pylist()] == [expected(t) for t in texts]
+
+
+def test_encoding_and_decoding_at_once(spark, expected):
+    docs = spark.createDataFrame([(i, t, 5) for i, t in TEXTS.items()], "doc_id bigint, text string, ids int")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = {r.doc_id: r.round_trip for r in bpe.round_trip(docs, ranks).collect()}
+    for doc_id, text in TEXTS.items():
+        assert np.frombuffer(found[doc_id].ids, "<u4").tolist() == expected(text)
+        assert (found[doc_id].text, found[doc_id].n_tokens) == (text or "", len(expected(text)))
