@@ -27,7 +27,7 @@ from bodyledger.llm.segments import TextEncoder, id_counts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States that a worker remembers, about 2 kB each with their moves; a full memory is emptied, results stay the same.
-MEMORY = 80_000
+MEMORY = 60_000
 #: Pieces that take their steps together, and the bytes from which a piece goes alone.
 PORTION, LONG = 20_000, 100
 #: The move that ends a piece; others are bytes.
@@ -47,40 +47,102 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class Merges:
+    """A rank table compiled once, on the driver: which tokens can't stand side by side."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.halves = {token: self._halves(token) for token in ranks}
+        ordered = sorted(ranks)
+        #: Where the tokens with a given beginning stand among all tokens in byte order.
+        self.spans: dict[bytes, tuple[int, int]] = {}
+        for place, token in enumerate(ordered):
+            for i in range(1, len(token) + 1):
+                self.spans[token[:i]] = (self.spans.get(token[:i], (place,))[0], place + 1)
+
+        # The tokens that begin with a part, those first that use it up last.
+        part, until, place = np.array([(ranks[part], until, place) for place, token in enumerate(ordered)
+                                       for part, until in self.edge(token, 0)], np.int64).reshape(-1, 3).T
+        key = part * 2 * NEVER + NEVER - until
+        order = np.argsort(key, kind="stable")
+        key, self.places = key[order], place[order].astype(np.int32)
+
+        # All merges by left part and rank; each bars the tokens that begin with its right part and don't use it up earlier.
+        merges = sorted((token[:i], rank, ranks[token[i:]]) for token, rank in ranks.items()
+                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.merge_ranks = array("q", [rank for _, rank, _ in merges])
+        right = np.array([right for *_, right in merges], np.int64) * 2 * NEVER
+        self.barred_from = np.searchsorted(key, right)
+        self.n_barred = np.searchsorted(key, right + NEVER - np.array(self.merge_ranks, np.int64), "right") - self.barred_from
+        self.merges: dict[bytes, tuple[int, int]] = {}
+        for i, (left, *_) in enumerate(merges):
+            self.merges[left] = (self.merges.get(left, (i,))[0], i + 1)
+
+    def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two tokens whose merge makes this one; None for single bytes."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(left + right, NEVER) for left, right in zip(parts, parts[1:])]
+            at = ranks.index(min(ranks))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
+    def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """The parts that stand at one end of a token while it is merged, each with the rank that uses it up."""
+        found = [(token, NEVER)]
+        while halves := self.halves[token]:
+            found.append((halves[side], self.ranks[token]))
+            token = halves[side]
+        return found
+
+    def open_merges(self, token: int) -> tuple[tuple[int, int], ...]:
+        """The merges that parts at a token's right end can make with what follows, as ranges."""
+        found = []
+        for part, until in self.edge(self.tokens[token], 1):
+            low, high = self.merges.get(part, (0, 0))
+            high = bisect_left(self.merge_ranks, until, low, high)
+            if low < high:
+                found.append((low, high))
+        return tuple(found)
+
+    def barred(self, merges: tuple[tuple[int, int], ...]) -> array:
+        """The places of the tokens that can't follow a token with these open merges.
+
+        Parts beside a border merge if neither is used up earlier within its own token; of equal merges the
+        leftmost comes first. If merging keeps the border between each pair of neighbours, it keeps them all.
+        """
+        hit = np.zeros(len(self.ranks), bool)
+        for low, high in merges:
+            hit[self.places[ranges(self.barred_from[low:high], self.n_barred[low:high])]] = True
+        return array("i", np.flatnonzero(hit).astype(np.int32).tobytes())
+
+
 class Transducer:
     """Cuts byte strings into the tokens that merging by rank gives.
 
-    A state doesn't hold the token before it, only its tail: the parts of that
-    token which a later byte might still draw into another merge. Tokens with
-    equal tails lead to the same states, so few states serve many words.
+    A state holds the open ways to cut the bytes since the last certain border:
+    the tokens done and the bytes begun. A way is dropped as soon as no token
+    that begins so may stand there. Once all ways agree on a border, whatever
+    may follow keeps it, so states hold nothing of what lies before.
     """
 
-    def __init__(self, ranks: dict[bytes, int], memory: int = MEMORY) -> None:
-        self.ranks = ranks
+    def __init__(self, merges: Merges, memory: int = MEMORY) -> None:
+        self.merges, self.ranks, self.spans = merges, merges.ranks, merges.spans
         self.memory = memory
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
-        self.merges: dict[bytes, list[int]] = {}
-        for token, rank in ranks.items():
-            for i in range(1, len(token)):
-                if token[:i] in ranks and token[i:] in ranks:
-                    self.merges.setdefault(token[:i], []).append(rank)
-        for found in self.merges.values():
-            found.sort()
+        self.after: dict[int, array] = {}
+        self.alike: dict[tuple, array] = {}
         self._reset()
 
     def _reset(self) -> None:
         """Begin with the start state and the move that isn't known."""
-        self.adjacent: dict[tuple[tuple, int], bool] = {}
-        self.heads: dict[int, list[tuple[bytes, int]]] = {}
-        self.tails: dict[int, tuple] = {}
         self.moves = np.zeros((1 << 10, END + 1), np.int32)
         self.leads, self.first, self.size = (np.zeros(1 << 12, np.int32) for _ in range(3))
         self.made = 1
         self.emitted = array("I")
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
-        self._number(((), (((), b""),)))
+        self._number((((), b""),))
 
     def _number(self, state: tuple) -> int:
         number = self.numbers.setdefault(state, len(self.states))
@@ -92,92 +154,47 @@ class Transducer:
                 self.moves = grown
         return number
 
-    def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
-        """The two tokens whose merge makes this one; None for single bytes."""
-        parts = [token[i : i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            ranks = [self.ranks.get(left + right, NEVER) for left, right in zip(parts, parts[1:])]
-            at = ranks.index(min(ranks))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return (parts[0], parts[1]) if len(parts) == 2 else None
-
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
-        """The parts that stand at one end of a token while it is merged, each with the rank that uses it up."""
-        part, until, found = self.tokens[token], NEVER, []
-        while True:
-            found.append((part, until))
-            halves = self._halves(part)
-            if not halves:
-                return found
-            part, until = halves[side], self.ranks[part]
-
-    def _tail(self, token: int) -> tuple[tuple[bytes, int], ...]:
-        """The parts at a token's right end that can merge with what follows, each with the first rank that can't use it any more."""
-        if token not in self.tails:
-            found = []
-            for part, until in self._edge(token, 1):
-                merges = self.merges.get(part, [])
-                open_merges = bisect_left(merges, until)
-                if open_merges:
-                    found.append((part, merges[open_merges] if open_merges < len(merges) else NEVER))
-            self.tails[token] = tuple(found)
-        return self.tails[token]
-
-    def _needed(self, tail: tuple, begun: bytes) -> tuple:
-        """The parts of a tail that can still merge with a token that begins so; none if the next token is certain."""
-        if not begun:
-            return ()
-        return tuple((part, until) for part, until in tail if part + begun in self.prefixes or any(
-            self.ranks.get(part + begun[:i], NEVER) < until for i in range(1, len(begun))))
-
-    def _may_follow(self, tail: tuple, token: int) -> bool:
-        """Whether merging keeps the border between two tokens; if it does for each pair, it does for the whole.
-
-        The border falls if parts beside it merge before either is used up
-        within its own token; of equal merges the leftmost comes first.
-        """
-        if not tail:
+    def _barred(self, token: int) -> array:
+        """The places of the tokens that can't follow this one. Tokens with the same open merges share them."""
+        if token not in self.after:
+            merges = self.merges.open_merges(token)
+            if merges not in self.alike:
+                self.alike[merges] = self.merges.barred(merges)
+            self.after[token] = self.alike[merges]
+        return self.after[token]
+
+    def _possible(self, done: tuple[int, ...], low: int, high: int) -> bool:
+        """Whether any of the tokens at these places may come next."""
+        if not done:
             return True
-        if (tail, token) not in self.adjacent:
-            if token not in self.heads:
-                self.heads[token] = self._edge(token, 0)
-            get = self.ranks.get
-            self.adjacent[tail, token] = not any(
-                (rank := get(a + b)) is not None and rank < a_until and rank <= b_until
-                for a, a_until in tail for b, b_until in self.heads[token])
-        return self.adjacent[tail, token]
-
-    def _closed(self, tail: tuple, cuts: tuple) -> tuple[int, ...] | None:
-        """The one cut that may end here, if any, with the token that its last bytes make."""
-        for done, part in cuts:
-            token = self.ranks.get(part)
-            if token is not None and self._may_follow(self._tail(done[-1]) if done else tail, token):
-                return (*done, token)
+        barred = self._barred(done[-1])
+        at = bisect_left(barred, low)
+        return at + high - low > len(barred) or barred[at + high - low - 1] != high - 1
+
+    def _closed(self, ways: tuple) -> tuple[int, ...] | None:
+        """The one way that may end here, if any, with the token that its last bytes make."""
+        for done, part in ways:
+            if part in self.ranks and self._possible(done, self.spans[part][0], self.spans[part][0] + 1):
+                return (*done, self.ranks[part])
         return None
 
     def _move(self, number: int, byte: int) -> None:
         """Work out what a state emits for a byte, or at the end of a piece, and which state comes next."""
-        tail, cuts = self.states[number]
-        closed = self._closed(tail, cuts)
+        ways = self.states[number]
+        closed = self._closed(ways)
         if byte == END:
             out, then = closed or (), 0
         else:
-            byte_text = bytes([byte])
-            after = [(done, part + byte_text) for done, part in cuts if part + byte_text in self.prefixes]
-            if closed is not None:
-                after.append((closed, byte_text))
-            out = after[0][0]
-            for done, _ in after[1:]:
+            step = bytes([byte])
+            longer = [(done, part + step) for done, part in (ways if closed is None else (*ways, (closed, b"")))]
+            longer = [way for way in longer if way[1] in self.spans and self._possible(way[0], *self.spans[way[1]])]
+            out = longer[0][0]
+            for done, _ in longer[1:]:
                 agreed = 0
                 while agreed < min(len(out), len(done)) and out[agreed] == done[agreed]:
                     agreed += 1
                 out = out[:agreed]
-            if out:
-                tail, after = self._tail(out[-1]), [(done[len(out):], part) for done, part in after]
-            begun = next((part for done, part in after if not done), b"")
-            if tail and len(begun) < 4:
-                tail = self._needed(tail, begun)
-            then = self._number((tail, tuple(after)))
+            then = self._number(tuple((done[len(out):], part) for done, part in longer))
         if self.made == len(self.leads):
             self.leads, self.first, self.size = (np.concatenate((a, np.zeros_like(a))) for a in (self.leads, self.first, self.size))
         self.leads[self.made], self.first[self.made], self.size[self.made] = then, len(self.emitted), len(out)
@@ -228,39 +245,49 @@ class Transducer:
 class PieceEncoder:
     """Cuts a text into pieces and encodes each different one once."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.transducer = Transducer(ranks)
+    def __init__(self, merges: Merges) -> None:
+        self.transducer = Transducer(merges)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def _some(self, pieces: list[bytes]) -> list[np.ndarray]:
-        whole = list(map(self.transducer.ranks.get, pieces))
-        steps = [i for i, rank in enumerate(whole) if rank is None and len(pieces[i]) <= LONG]
-        found = [np.array([rank], np.uint32) if rank is not None else None for rank in whole]
-        ids, counts = self.transducer.encode_all([pieces[i] for i in steps]) if steps else ((), ())
-        for i, part in zip(steps, np.split(ids, np.cumsum(counts)[:-1]) if steps else ()):
-            found[i] = part
-        return [np.array(self.transducer.encode(piece), np.uint32) if ids is None else ids for piece, ids in zip(pieces, found)]
+    def _some(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some pieces, in any order, with where each piece's begin and how many it has."""
+        known = np.array([self.transducer.ranks.get(piece, -1) for piece in pieces])
+        sizes = np.array([len(piece) for piece in pieces])
+        whole, steps, long = (np.flatnonzero(c) for c in (known >= 0, (known < 0) & (sizes <= LONG), (known < 0) & (sizes > LONG)))
+        ids, counts = [known[whole].astype(np.uint32)], [np.ones(len(whole), np.int64)]
+        if len(steps):
+            found, each = self.transducer.encode_all([pieces[i] for i in steps])
+            ids.append(found)
+            counts.append(each)
+        for i in long:
+            ids.append(np.array(self.transducer.encode(pieces[i]), np.uint32))
+            counts.append(np.array([len(ids[-1])]))
+        order, counts = np.concatenate((whole, steps, long)), np.concatenate(counts)
+        firsts = np.zeros_like(counts)
+        firsts[order], sizes[order] = np.cumsum(counts) - counts, counts
+        return np.concatenate(ids), firsts, sizes
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         pieces = pa.array(self.split(text), pa.large_string()).dictionary_encode()
         each = pieces.dictionary.cast(pa.large_binary()).to_pylist()
-        ids = [i for low in range(0, len(each), PORTION) for i in self._some(each[low : low + PORTION])]
-        if not ids:
+        if not each:
             return np.zeros(0, np.uint32)
-        sizes = np.array(list(map(len, ids)))
-        firsts, used = np.cumsum(sizes) - sizes, pieces.indices.to_numpy()
+        ids, firsts, sizes = zip(*(self._some(each[low : low + PORTION]) for low in range(0, len(each), PORTION)))
+        before = np.cumsum([0, *map(len, ids)])
+        firsts, sizes = np.concatenate([f + b for f, b in zip(firsts, before)]), np.concatenate(sizes)
+        used = pieces.indices.to_numpy()
         return np.concatenate(ids)[ranges(firsts[used], sizes[used])]
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
-def encoder(key: str, ranks) -> TextEncoder:
-    """This worker's encoder for a broadcast rank table."""
+def encoder(key: str, merges) -> TextEncoder:
+    """This worker's encoder for a broadcast merge table."""
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(PieceEncoder(ranks.value).encode, ranks.value)
+        _ENCODERS[key] = TextEncoder(PieceEncoder(merges.value).encode, merges.value.ranks)
     return _ENCODERS[key]
 
 
@@ -271,10 +298,10 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "en
     No special tokens are recognised or added. Null and empty texts have no
     tokens. A column named ``into`` is replaced.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    merges = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(ranks_path)))
 
     def read(texts: pa.Array) -> dict[str, pa.Array]:
-        ids = encoder(ranks_path, ranks).encode(texts)
+        ids = encoder(ranks_path, merges).encode(texts)
         return {"n_tokens": id_counts(ids), "ids": ids.cast(pa.binary())}
 
     return annotate(docs, read, ENCODED, into, text, keep)
@@ -326,10 +353,10 @@ def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", into: str =
 
     It equals ``encode`` and then ``decode``, but one Python process of a task does both.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    merges = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(ranks_path)))
 
     def read(texts: pa.Array) -> dict[str, pa.Array]:
-        ids, tokens = encoder(ranks_path, ranks).encode(texts), _tokens_by_id(ranks.value)
+        ids, tokens = encoder(ranks_path, merges).encode(texts), _tokens_by_id(merges.value.ranks)
         return {"n_tokens": id_counts(ids), "ids": ids.cast(pa.binary()),
                 "text": pa.array((decode_ids(i.as_py(), tokens) for i in ids), pa.string())}
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from bodyledger.llm import bpe, packing, segments
@@ -51,9 +53,9 @@ def test_no_documents_give_no_sequences(spark, scratch, tokenizer_file):
 
 
 def test_a_worker_forgets_without_changing_results(tokenizer_file):
-    ranks = segments.read_tokenizer(tokenizer_file)
+    merges = bpe.Merges(segments.read_tokenizer(tokenizer_file))
     words = ["".join(chr(97 + (i * k) % 26) for k in range(1, 12)) for i in range(400)]
-    forgetful, lasting = bpe.PieceEncoder(ranks), bpe.PieceEncoder(ranks)
+    forgetful, lasting = bpe.PieceEncoder(merges), bpe.PieceEncoder(merges)
     forgetful.transducer.memory = 50
     for low in range(0, len(words), 40):
         text = " ".join(words[low : low + 40])
@@ -61,6 +63,19 @@ def test_a_worker_forgets_without_changing_results(tokenizer_file):
         assert len(forgetful.transducer.states) < 1000
 
 
+def test_invented_words_share_states(tokenizer_file):
+    """Words of random syllables, made up for this test: they need far fewer states than they have different beginnings."""
+    pick, syllables = random.Random(5), ["th", "er", "an", "in", "cho", "be", "ung", "ció", "é", "ta", "s", "ly", "zu", "r"]
+    words = list({" " + "".join(pick.choice(syllables) for _ in range(pick.randint(3, 7))) for _ in range(20_000)})
+    vocabulary = segments.read_tokenizer(tokenizer_file)
+    transducer = bpe.Transducer(bpe.Merges(vocabulary))
+    ids, counts = transducer.encode_all([w.encode() for w in words])
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    assert np.split(ids, np.cumsum(counts)[:-1])[7].tolist() == library.encode_ordinary(words[7])
+    assert ids.tolist() == library.encode_ordinary("".join(words))
+    assert len(transducer.states) < len({w[:i] for w in words for i in range(len(w))}) / 10
+
+
 def test_columns_are_encoded_like_single_texts(tokenizer_file, expected):
     class Shared:
         value = segments.read_tokenizer(tokenizer_file)
