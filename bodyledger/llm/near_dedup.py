@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from bodyledger.llm.columns import (
-    LOWER, annotate, find_words, mixed, prefix_hashes, range_hashes, stored, struct_of, text_slices, window_starts,
+    LOWER, annotate, find_words, mixed, prefix_hashes, range_hashes, ranges, stored, struct_of, text_slices, window_starts,
     word_hashes,
 )
 from bodyledger.llm.components import components
@@ -32,6 +32,8 @@ LOG_BASE = np.log(1.001)
 LEAST_ESTIMATE = 0.6
 #: Members of a bucket that one task compares with each other.
 BLOCK = 2000
+#: Shingles of those members whose full sets one task compares.
+BLOCK_SHINGLES = 400_000
 
 SHINGLES = struct_of(n_shingles=LongType(), shingles=BinaryType())
 SKETCH = struct_of(n_shingles=LongType(), set_key=BinaryType(), registers=BinaryType())
@@ -149,39 +151,86 @@ def leaders_of(rows: DataFrame) -> DataFrame:
     return shared.join(central, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
 
 
-def likely_across(apart: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one bucket (bucket, doc_id, root) with different roots whose sketches make them likely links.
+def in_blocks(rows: DataFrame, volume: Column, most: int) -> DataFrame:
+    """Members of buckets (bucket, doc_id, ...) dealt into groups (bucket, low, high) in which every pair of a bucket meets.
 
-    Tasks compare registers as arrays and return likely pairs alone. A large
-    bucket is cut into blocks, and each pair of blocks is compared in a task of its own.
+    A large bucket is cut into blocks of about ``most`` units of ``volume``, and each pair of blocks is a group
+    of its own; ``block`` tells them apart. Buckets with the same members count once.
     """
-    same = apart.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
-    once = same.groupBy("size", "members").agg(F.min("bucket").alias("bucket")).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = apart.join(once.select("bucket", "blocks"), "bucket").join(signatures, "doc_id").withColumn("block", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "root", "n_shingles", "registers")
+    same = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"),
+                                      F.ceil(F.sum(volume) / most).cast("int").alias("blocks"))
+    once = same.groupBy("size", "members").agg(F.min_by(F.struct("bucket", "blocks"), "bucket").alias("one")).select("one.*")
+    return rows.join(once, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("low", F.least("block", "other")).withColumn(
+        "high", F.greatest("block", "other")).drop("blocks", "other")
+
+
+def _partners(i: int, table: pa.Table, roots: np.ndarray, sizes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The later members of a group that number i may be linked with: of another root, of fitting size, of the other block if there are two."""
+    fits = (roots[i + 1 :] != roots[i]) & (4 * np.minimum(sizes[i + 1 :], sizes[i]) >= 3 * np.maximum(sizes[i + 1 :], sizes[i]))
+    if table["low"][0] != table["high"][0]:
+        fits &= blocks[i + 1 :] != blocks[i]
+    return np.flatnonzero(fits) + i + 1
+
 
+def likely_across(apart: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The members of buckets (bucket, doc_id, root) whose sketch makes a link with a member of another root likely.
+
+    Tasks compare registers as arrays and return members, not pairs, so a large group gives no more rows than it has members.
+    """
     def run(table: pa.Table) -> pa.Table:
-        docs, roots, sizes, blocks = (table[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
+        roots, sizes, blocks = (table[c].to_numpy() for c in ("root", "n_shingles", "block"))
         registers = np.frombuffer(b"".join(table["registers"].to_pylist()), "<i2").reshape(-1, REGISTERS)
-        between = table["low"][0] != table["high"][0]
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in range(len(docs) - 1):
-            rest = np.arange(i + 1, len(docs))
-            fits = (roots[rest] != roots[i]) & (4 * np.minimum(sizes[rest], sizes[i]) >= 3 * np.maximum(sizes[rest], sizes[i]))
-            rest = rest[fits & (blocks[rest] != blocks[i]) if between else fits]
+        found = np.zeros(len(roots), bool)
+        for i in range(len(roots) - 1):
+            rest = _partners(i, table, roots, sizes, blocks)
+            if found[i]:
+                rest = rest[~found[rest]]
             rest = rest[(registers[rest] == registers[i]).sum(1) >= (LEAST_ESTIMATE - 0.05) * REGISTERS]
-            left.append(np.full(len(rest), i))
-            right.append(rest)
-        left, right = np.concatenate(left), np.concatenate(right)
-        if len(left):
-            close = np.concatenate([estimated(registers[left[k : k + 5000]], registers[right[k : k + 5000]], sizes[left[k : k + 5000]], sizes[right[k : k + 5000]])
-                                    for k in range(0, len(left), 5000)]) >= LEAST_ESTIMATE
-            left, right = left[close], right[close]
-        return pa.table({"a": np.minimum(docs[left], docs[right]), "b": np.maximum(docs[left], docs[right])})
+            if len(rest):
+                rest = rest[estimated(registers[i][None], registers[rest], sizes[i], sizes[rest]) >= LEAST_ESTIMATE]
+                found[rest] = True
+                found[i] |= len(rest) > 0
+        return table.select(["bucket", "doc_id", "root", "n_shingles"]).filter(pa.array(found))
 
-    return rows.groupBy("bucket", "low", "high").applyInArrow(run, struct_of(a=LongType(), b=LongType())).distinct()
+    members = struct_of(bucket=LongType(), doc_id=LongType(), root=LongType(), n_shingles=LongType())
+    rows = in_blocks(apart, F.lit(1), BLOCK).join(signatures, "doc_id")
+    return rows.select("bucket", "low", "high", "block", "doc_id", "root", "n_shingles", "registers").groupBy(
+        "bucket", "low", "high").applyInArrow(run, members).distinct()
+
+
+def confirmed_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket with different roots, confirmed on full shingle sets.
+
+    One link is enough to join two roots, so a group gives fewer links than it has members.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        docs, roots, blocks = table["doc_id"].to_numpy(), table["root"].to_numpy().copy(), table["block"].to_numpy()
+        parts = table["shingles"].to_pylist()
+        sizes = np.array([len(part) // 8 for part in parts])
+        firsts = np.cumsum(sizes) - sizes
+        values, numbers = np.unique(np.frombuffer(b"".join(parts), np.uint64), return_inverse=True)
+        own, left, right = np.zeros(len(values), bool), [], []
+        for i in range(len(docs) - 1):
+            rest = _partners(i, table, roots, sizes, blocks)
+            if not len(rest):
+                continue
+            mine = numbers[firsts[i] : firsts[i] + sizes[i]]
+            own[mine] = True
+            hits = own[numbers[ranges(firsts[rest], sizes[rest])]]
+            own[mine] = False
+            shared = np.add.reduceat(hits, np.cumsum(sizes[rest]) - sizes[rest], dtype=np.int64)
+            linked = rest[100 * shared >= percent * (sizes[i] + sizes[rest] - shared)]
+            joined, one = np.unique(roots[linked], return_index=True)
+            left += [docs[i]] * len(one)
+            right += docs[linked[one]].tolist()
+            roots[np.isin(roots, joined)] = roots[i]
+        left, right = np.array(left, np.int64), np.array(right, np.int64)
+        return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+    rows = in_blocks(members, F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK)), BLOCK_SHINGLES).join(sets, "doc_id")
+    return rows.select("bucket", "low", "high", "block", "doc_id", "root", "shingles").groupBy(
+        "bucket", "low", "high").applyInArrow(run, struct_of(a=LongType(), b=LongType())).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -244,7 +293,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, doc_id: s
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     roots = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
     apart = stored(grouped.join(roots, "bucket"), "apart")
-    links = links.union(stored(confirmed(stored(likely_across(apart, own), "likely"), sets, percent), "pairs"))
+    links = links.union(stored(confirmed_across(stored(likely_across(apart, own), "likely"), sets, percent), "pairs"))
     links = links.union(twins.where("doc_id != root").select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
     return found.join(components(links), found["doc_id"] == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"),

@@ -86,23 +86,43 @@ def test_repeated_passages(docs, texts):
         assert tuple(found[i]) == (len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g)), i
 
 
-def test_near_duplicates(docs, texts):
-    found = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
+def linked_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """The number of shingles of each text and the smallest id that links lead to, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").lower())
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    links = [(a, b) for a in texts for b in texts if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     root = {i: i for i in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
-        if all(root[root[i]] == root[i] for i in root):
-            break
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
-        i: (len(sets[i]), root[i], root[i] == i) for i in texts}
-    assert root[50] == 30 and root[41] == 12
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {i: (len(sets[i]), root[i]) for i in texts}
+
+
+def test_near_duplicates(docs, texts):
+    found = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
+    expected = linked_groups(texts)
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == expected
+    assert all(r.kept == (i == r.component_id) for i, r in found.items())
+    assert expected[50][1] == 30 and expected[41][1] == 12
+
+
+def test_edited_copies_around_the_threshold(spark, monkeypatch):
+    """Copies of one text with a few words changed, some pairs just similar enough and some not, compared in small blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    pick = random.Random(3)
+    source, texts = [f"w{pick.randrange(10**6)}" for _ in range(200)], {}
+    for i in range(90):
+        words = list(source)
+        for at in pick.sample(range(200), pick.choice((4, 5, 6, 7))):
+            words[at] = f"changed{pick.randrange(9)}"
+        texts[i] = " ".join(words)
+    expected = linked_groups(texts)
+    assert 5 < len({root for _, root in expected.values()}) < 85
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == expected
 
 
 def test_rules_count_words_lines_and_repeats(docs, texts):
