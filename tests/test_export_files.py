@@ -11,6 +11,7 @@ from tables import write_tables
 
 from bodyledger import jobs
 from bodyledger.plans.files import ExportFiles
+from bodyledger.sources.health import health_xml_scan
 from bodyledger.sources.log_files import MOST_CELLS, read_log
 
 XML = """<?xml version="1.0"?>
@@ -71,3 +72,10 @@ def test_daily_fact_from_files(spark, scratch):
     raw = ExportFiles(spark, root, files)
     assert {r["source_name"] for r in raw.health_records.collect()} == {" Watch ", "Watch"}
     assert [(r["n_records"], r["n_rejected"]) for r in raw.record_counts.collect()] == [(3, 1)] * 2
+
+
+def test_each_record_is_parsed_once(spark, scratch):
+    put(scratch, "export_id=7/export.xml", XML.format(active=111))
+    rows = health_xml_scan(spark, scratch)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_xml") == 1
+    assert sorted(r["value"] for r in rows.collect()) == ["111", "1500"]
