@@ -79,3 +79,12 @@ def test_each_record_is_parsed_once(spark, scratch):
     rows = health_xml_scan(spark, scratch)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_xml") == 1
     assert sorted(r["value"] for r in rows.collect()) == ["111", "1500"]
+
+
+def test_logs_are_read_from_their_files_once(spark, scratch):
+    put(scratch, "weigh_ins/subject_id=1/weights.csv", "Weight,Date\n176,1/4/2026\n")
+    raw = ExportFiles(spark, scratch, scratch)
+    for _ in range(2):
+        weights = raw.read("weigh_ins")
+        assert all(file.endswith(".parquet") for file in weights.inputFiles())
+        assert [(r["subject_id"], r["weight"], r["deleted"]) for r in weights.collect()] == [(1, "176", None)]
