@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bodyledger.llm import (
-    bpe, decontamination, language_id, near_dedup, quality_classifier, quality_rules, suffix_dedup, token_store, toxicity,
+    bpe, columns, decontamination, language_id, near_dedup, quality_classifier, quality_rules, suffix_dedup, token_store, toxicity,
     window_dedup,
 )
 
@@ -68,6 +69,21 @@ def test_repeated_bytes(spark, docs, texts):
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == expected, i
 
 
+def test_stored_steps_free_what_they_shuffled(spark, docs):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if "shuffle_" in f and f.endswith(".data")}
+
+    before = shuffled()
+    columns.stored(suffix_dedup.remove_repeated_bytes(docs, keep=["doc_id"]), "test")
+    assert spark.conf.get(columns.FREE_SHUFFLES) == "false"
+    # Spark removes the files in the background.
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_joined_runs_reach_the_greatest_end():
     runs = np.array([(1, 0, 70), (1, 0, 55), (1, 100, 160), (1, 101, 151), (2, 101, 155)], suffix_dedup.RUN)
     assert suffix_dedup.joined_runs(runs).tolist() == [(1, 0, 70), (1, 100, 160), (2, 101, 155)]
