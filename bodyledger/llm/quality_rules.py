@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -31,6 +32,8 @@ from bodyledger.llm.exchange import squeezed, unsqueezed
 ORDER = 5
 #: Bytes of text in a chunk, unless a single text is longer.
 CHUNK_BYTES = 4 << 20
+#: Texts are shuffled in so many parts, one after another, as each part lies on disk once more meanwhile.
+PARTS = 4
 #: N-grams are dealt to buckets by their code modulo this prime.
 DEAL = 1_000_003
 #: Words of typical text that are added to a document's own, so that short texts are judged mildly.
@@ -46,8 +49,8 @@ RULES = struct_of(n_words=LongType(), word_chars=LongType(), n_symbols=LongType(
 
 GRAM = np.dtype([("language", "i8"), ("gram", "i8")])
 CHUNK = struct_of(chunk=StringType(), rows=BinaryType())
-ASKED = struct_of(bucket=IntegerType(), chunk=StringType(), grams=BinaryType())
-FOUND = struct_of(chunk=StringType(), bucket=IntegerType(), bits=BinaryType())
+ASKED = struct_of(bucket=IntegerType(), part=IntegerType(), chunk=StringType(), grams=BinaryType())
+FOUND = struct_of(part=IntegerType(), chunk=StringType(), bucket=IntegerType(), bits=BinaryType())
 
 
 def _repeated(document: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +106,7 @@ def gram_codes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def distinct_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
     """Each text of each language once, in compressed chunks, so that a text with many copies doesn't shape the model.
 
-    The chunks hold (language, digest, text) as ``_keys`` gives them.
+    The chunks hold (language, digest, text) as ``_keys`` gives them. ``part`` numbers the parts in which they were made.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +117,13 @@ def distinct_texts(docs: DataFrame, text: str, language: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([uuid4().hex]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], CHUNK.names)
 
     group, digest, body = _keys(text, language)
-    once = docs.select(group.alias("language"), digest.alias("digest"), body.alias("text")).groupBy(
-        "language", "digest").agg(F.first("text").alias("text"))
-    return stored(once.mapInArrow(run, CHUNK), "texts")
+    parts = []
+    for part in range(PARTS):
+        own = docs.where(F.pmod(F.xxhash64(body), F.lit(PARTS)) == part)
+        once = own.select(group.alias("language"), digest.alias("digest"), body.alias("text")).groupBy(
+            "language", "digest").agg(F.first("text").alias("text"))
+        parts.append(stored(once.mapInArrow(run, CHUNK).withColumn("part", F.lit(part)), "texts"))
+    return reduce(DataFrame.union, parts)
 
 
 def _keys(text: str, language: str) -> tuple[Column, Column, Column]:
@@ -221,12 +228,12 @@ def gram_bits(texts: DataFrame, model: DataFrame) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, rows in zip(batch["chunk"], batch["rows"], strict=True):
+            for part, name, rows in zip(batch["part"], batch["chunk"], batch["rows"], strict=True):
                 chunk = Chunk(rows)
                 order, first = chunk.dealt(buckets)
                 filled = np.flatnonzero(np.diff(first))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(filled, pa.int32()), pa.array([name.as_py()] * len(filled), pa.string()),
+                    pa.array(filled, pa.int32()), pa.array([part.as_py()] * len(filled), pa.int32()), pa.array([name.as_py()] * len(filled), pa.string()),
                     pa.array([squeezed(chunk.grams[order[first[i] : first[i + 1]]]) for i in filled], pa.binary())], ASKED.names)
 
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -239,7 +246,7 @@ def gram_bits(texts: DataFrame, model: DataFrame) -> DataFrame:
             items = unsqueezed(grams.as_buffer(), GRAM)
             at = np.searchsorted(keys, np.searchsorted(languages, items["language"]) << 8 * ORDER | items["gram"])
             found.append((-values[at]).astype(np.float32).tobytes())
-        return pa.table([asked["chunk"], asked["bucket"], pa.array(found, pa.binary())], FOUND.names)
+        return pa.table([asked["part"], asked["chunk"], asked["bucket"], pa.array(found, pa.binary())], FOUND.names)
 
     known = model.select((F.col("gram") % DEAL % buckets).cast("int").alias("bucket"), "language", "gram", "value")
     return texts.mapInArrow(ask, ASKED).groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(look_up, FOUND)
@@ -268,7 +275,11 @@ def score_texts(texts: DataFrame, bits: DataFrame) -> DataFrame:
         return pa.table([chunk.rows["language"], chunk.rows["digest"], *(
             pa.array(joined[k].astype(kinds.get(k, np.int64))) for k in RULES.names)], schema.names)
 
-    return texts.groupBy("chunk").cogroup(bits.groupBy("chunk")).applyInArrow(run, schema)
+    parts = []
+    for part in range(PARTS):
+        own, known = (frame.where(F.col("part") == part).groupBy("chunk") for frame in (texts, bits))
+        parts.append(stored(own.cogroup(known).applyInArrow(run, schema), "rules"))
+    return reduce(DataFrame.union, parts)
 
 
 def language_bands(facts: DataFrame, spread: float) -> DataFrame:
@@ -299,7 +310,7 @@ def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spr
     """
     texts = distinct_texts(docs, text, language)
     model = estimate(stored(count_grams(texts), "grams")).where((F.col("order") == ORDER) & ~F.col("is_weight"))
-    scored = stored(score_texts(texts, gram_bits(texts, model)), "rules")
+    scored = score_texts(texts, stored(gram_bits(texts, model), "bits"))
     bands = stored(language_bands(scored.where("not base_failed"), spread), "bands")
     shrunk = (F.col("bits") + PRIOR_WORDS * F.col("_typical")) / (F.col("n_terms") + PRIOR_WORDS)
     kept = ~F.col("base_failed") & F.coalesce(shrunk.between(F.col("_lower"), F.col("_upper")), F.lit(False))

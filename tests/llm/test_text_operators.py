@@ -155,6 +155,23 @@ def test_rules_count_words_lines_and_repeats(docs, texts):
         assert not (judged[i].base_failed and judged[i].kept)
 
 
+def test_texts_are_shuffled_in_parts(spark, monkeypatch):
+    steps = []
+
+    def noted(frame, name):
+        steps.append((name, columns.stored(frame, name)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(quality_rules, "stored", noted)
+    # Every text stands twice.
+    rows = [(i, f"text number {i % 400} of this test", "en") for i in range(800)]
+    judged = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert judged.where("rules is not null").count() == 800
+    scored = [frame.count() for name, frame in steps if name == "rules"]
+    assert sum(scored) == 400
+    assert max(scored) < 200
+
+
 def test_copies_of_one_text_leave_the_band_to_the_others(spark):
     pick = random.Random(3)
     words = ["".join(pick.choice("abdegilnorst") for _ in range(pick.randint(2, 8))) for _ in range(200)]
