@@ -109,3 +109,21 @@ def test_one_log_file_is_read_by_several_tasks(spark, scratch, part_bytes):
             spark.conf.set(key, value)
     assert Counter((r.subject_id, r.entry_date, r.food_name, r.calories, r.deleted) for r in found) == Counter(
         (7, "1/2/2026", name, "" if i % 2 else str(i), None) for i, name in enumerate(names))
+
+
+def test_only_doubtful_tags_reach_the_xml_parser(spark, tmp_path):
+    # Tags made up for this test: sound ones first, then doubtful ones.
+    sound = ['type="A" value="1"', 'type="A" device="&lt;x&gt; &amp; &#10;"', "value='1' type='A'", 'type="A" note="é🙂"', 'type="a\tb"']
+    doubtful = ['type="fish & chips"', 'type="A" type="B"', 'type="A"value="1"', 'type="A" value="\x01"', 'type="A" value="\uFFFE"',
+                'type="<"', 'type="&unknown;"', 'type=A', 'type="A" value="\uFFFF"']
+    folder = tmp_path / "export_id=3"
+    folder.mkdir()
+    (folder / "export.xml").write_text("<HealthData>\n" + "".join(f" <Record {a}/>\n" for a in sound + doubtful) + "</HealthData>\n", "utf-8")
+    rejects = health_xml_rejects(spark, str(tmp_path))
+    read = health_xml_scan(spark, str(tmp_path)).count()
+    assert len(sound) <= read < len(sound + doubtful)
+    assert [(r.export_id, r.n_records, r.n_rejected) for r in rejects.collect()] == [(3, len(sound + doubtful), len(sound + doubtful) - read)]
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "from_xml" in line]
+    assert parsing
+    assert all("CASE WHEN" in line.split("from_xml")[0] for line in parsing)
